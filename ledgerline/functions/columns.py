@@ -101,8 +101,14 @@ def strict_greatest(*cols: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, scale: int) -> Column:
-    """Round half to even at ``scale`` decimal places."""
-    return F.bround(_col(c).cast("double"), scale)
+    """Round half to even at ``scale`` decimal places, as dashboards built on NumPy do.
+
+    The value is scaled by ``10**scale``, rounded to the nearest integer with
+    ties to even (``rint``) and scaled back, so a double such as 1.475 whose
+    scaled form is exactly 147.5 rounds to 1.48.
+    """
+    factor = float(10**scale)
+    return F.rint(_col(c).cast("double") * F.lit(factor)) / F.lit(factor)
 
 
 def pct_change(current: Column | str, previous: Column | str) -> Column:

@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "struct<reason:string>": T.StructType([T.StructField("reason", T.StringType())]),
+}
+
+
 def ddl(text: str) -> T.StructType:
-    """A StructType from a compact ``name type, ...`` DDL string."""
-    return T._parse_datatype_string(text)
+    """A StructType from a ``name type, name type, ...`` list of the simple types above."""
+    fields = []
+    for part in text.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip()]))
+    return T.StructType(fields)
 
 
 # Raw sources, one Parquet table each.
