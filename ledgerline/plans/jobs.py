@@ -454,3 +454,20 @@ def run_totals_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---------------------------------------------------------------- whole-warehouse runs
+
+
+def warehouse_full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every layer of this root into its warehouse folder; one row per step."""
+    from ledgerline.plans import refresh
+
+    return refresh.full_build(spark, root, f"{root_store(spark, root)}/full_build")
+
+
+def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for the default analysis date against this root's refreshed warehouse."""
+    from ledgerline.plans import refresh
+
+    return refresh.daily_refresh(spark, root, f"{root_store(spark, root)}/daily", config.DEFAULT_AS_OF)

@@ -65,6 +65,7 @@ class Warehouse:
         run: RunContext | None = None,
         store: str | None = None,
         sources: dict[str, DataFrame] | None = None,
+        tables: dict[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -72,7 +73,7 @@ class Warehouse:
         self.run = run or RunContext(run_ts=config.as_timestamp(as_of))
         self.store = store.rstrip("/") if store else None
         self._sources = dict(sources or {})
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
         self._lock = threading.RLock()
 
     # ---- inputs -----------------------------------------------------------

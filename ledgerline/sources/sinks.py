@@ -115,13 +115,16 @@ def merge_upsert(
     target = read_table(spark, path, batch.schema)
     batch_keys = batch.select(*key).distinct()
     old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
-    affected = old_parts.union(batch.select(partition_col)).distinct()
-    kept = target.join(affected, partition_col, "left_semi").join(batch_keys, key, "left_anti")
+    affected = old_parts.union(batch.select(partition_col)).distinct().withColumnRenamed(partition_col, "_part")
+    in_affected = target[partition_col].eqNullSafe(affected["_part"])
+    kept = target.join(affected, in_affected, "left_semi").join(batch_keys, key, "left_anti")
     new_state = cut_lineage(kept.unionByName(batch), staging_root)
+    written = new_state.select(F.col(partition_col).alias("_written")).distinct()
+    emptied = affected.join(written, affected["_part"].eqNullSafe(written["_written"]), "left_anti")
+    empty_parts = [row[0] for row in emptied.collect()]
     overwrite_partitions(new_state, path, (partition_col,), cluster_by)
-    emptied = cut_lineage(affected.join(new_state.select(partition_col).distinct(), partition_col, "left_anti"), staging_root)
-    for row in emptied.collect():
-        _overwrite_partition_empty(spark, path, batch.schema, partition_col, row[0])
+    for value in empty_parts:
+        _overwrite_partition_empty(spark, path, batch.schema, partition_col, value)
 
 
 def _overwrite_partition_empty(spark: SparkSession, path: str, schema, partition_col: str, value) -> None:
