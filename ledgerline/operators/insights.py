@@ -2,8 +2,8 @@
 
 Each function takes a report DataFrame and returns the small frame a chart
 draws.  Means are unweighted across report rows, as the pages show them.
-Global quantities (a percentile cap, a median, the latest month) are one-row
-aggregates joined back with a broadcast of that single row, never collected.
+Global quantities (a percentile cap, a median) are scalar subqueries that
+Spark evaluates once and inlines; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -29,11 +29,6 @@ def ltv_population(ltv: DataFrame) -> DataFrame:
     return ltv.filter(F.col("completed_orders") > 0)
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Mark a single-row aggregate for broadcast (its size is one row by construction)."""
-    return F.broadcast(df)
-
-
 def ltv_summary(ltv: DataFrame) -> DataFrame:
     """Count, mean and median observed LTV, mean predicted LTV and mean tenure of buyers."""
     pop = ltv_population(ltv)
@@ -50,26 +45,24 @@ def ltv_histogram(ltv: DataFrame, bins: int = 60, cap_quantile: float = 0.99) ->
     """Users per equal-width bin of observed LTV and segment, values above the cap left out.
 
     The cap is the interpolated ``cap_quantile`` of observed LTV; bins span
-    [lowest kept value, cap] with the cap in the top bin.
+    [lowest kept value, cap] with the cap in the top bin.  Cap and lowest
+    value are scalar subqueries: Spark computes each once and inlines it.
     """
     pop = ltv_population(ltv).select("observed_ltv", "customer_segment")
-    cap = _one_row(pop.agg(F.percentile("observed_ltv", cap_quantile).alias("_cap")))
-    kept = pop.crossJoin(cap).filter(F.col("observed_ltv") <= F.col("_cap"))
-    lo = _one_row(kept.agg(F.min("observed_ltv").alias("_lo"), F.first("_cap").alias("_cap2")))
-    width = (F.col("_cap2") - F.col("_lo")) / F.lit(float(bins))
-    x = kept.drop("_cap").crossJoin(lo)
-    raw_bin = F.floor((F.col("observed_ltv") - F.col("_lo")) / F.col("_w")) + 1
-    binned = x.withColumn("_w", width).withColumn(
-        "bin_number", F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("long")
-    )
-    g = binned.groupBy("bin_number", "customer_segment").agg(
-        F.count(F.lit(1)).alias("users"), F.first("_lo").alias("_lo"), F.first("_w").alias("_w")
-    )
-    low = F.col("_lo") + (F.col("bin_number") - 1) * F.col("_w")
+    cap = pop.agg(F.percentile("observed_ltv", cap_quantile)).scalar()
+    kept = pop.filter(F.col("observed_ltv") <= cap)
+    lo = kept.agg(F.min("observed_ltv")).scalar()
+    width = (cap - lo) / F.lit(float(bins))
+    raw_bin = F.floor((F.col("observed_ltv") - lo) / width) + 1
+    binned = kept.withColumn(
+        "bin_number", F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("long")
+    )
+    g = binned.groupBy("bin_number", "customer_segment").agg(F.count(F.lit(1)).alias("users"))
+    low = lo + (F.col("bin_number") - 1) * width
     return g.select(
         "bin_number",
         low.alias("bin_low"),
-        (low + F.col("_w")).alias("bin_high"),
+        (low + width).alias("bin_high"),
         "customer_segment",
         F.col("users").cast("long").alias("users"),
     )
@@ -90,12 +83,8 @@ def ltv_sample(ltv: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
         .orderBy("_h", "user_id")
         .limit(n)
     )
-    cap = _one_row(
-        sample.agg(
-            F.greatest(F.percentile("observed_ltv", 0.99), F.percentile("predicted_12m_ltv", 0.99)).alias("plot_cap")
-        )
-    )
-    return sample.drop("_h").crossJoin(cap)
+    cap = sample.agg(F.greatest(F.percentile("observed_ltv", 0.99), F.percentile("predicted_12m_ltv", 0.99))).scalar()
+    return sample.drop("_h").withColumn("plot_cap", cap)
 
 
 def rfm_grid(ltv: DataFrame) -> DataFrame:
@@ -485,8 +474,7 @@ def category_department_rollup(products: DataFrame) -> DataFrame:
         F.sum("total_units_sold").cast("long").alias("total_units"),
         round_half_even(F.avg("avg_gross_margin_pct"), 4).alias("avg_margin"),
     )
-    mid = F.broadcast(g.agg(F.median("avg_margin").cast("double").alias("margin_midpoint")))
-    return g.crossJoin(mid)
+    return g.withColumn("margin_midpoint", g.agg(F.median("avg_margin").cast("double")).scalar())
 
 
 def category_margin_vs_returns(products: DataFrame) -> DataFrame:
