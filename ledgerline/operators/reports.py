@@ -444,7 +444,8 @@ def revenue_by_segment(fct_orders: DataFrame, users_dim: DataFrame, fct_items: D
         F.count_if(sub).alias("subscriber_orders"),
         F.count_if(~sub).alias("non_subscriber_orders"),
         F.count_distinct("user_id").alias("unique_buyers"),
-        F.count_distinct("order_id").alias("total_orders"),
+        # Each order meets a group once (its lines' categories are distinct pairs), so rows count orders.
+        F.count(F.lit(1)).alias("total_orders"),
         exact_sum("order_revenue").alias("_revenue"),
         exact_sum("order_gross_margin").alias("_margin"),
         exact_sum(F.when(sub, F.col("order_revenue"))).alias("_sub_revenue"),

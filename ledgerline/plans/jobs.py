@@ -44,11 +44,16 @@ def root_store(spark: SparkSession, root: str) -> str:
 
 
 def publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace table ``name`` of this root with ``df`` (declared layout) and return it as stored."""
+    """Replace table ``name`` of this root with ``df`` (declared layout) and return its rows.
+
+    The returned frame is ``df`` itself (persisted by the warehouse), which
+    holds exactly the written rows and spares a listing of every partition
+    folder of the new table.
+    """
     path = f"{root_store(spark, root)}/{name}"
     parts, cluster = LAYOUT.get(name, ((), ()))
     sinks.write_table(df, path, parts, cluster)
-    return sinks.read_table(spark, path, df.schema).select(*df.columns)
+    return df
 
 
 # ---------------------------------------------------------------- lookups and bronze

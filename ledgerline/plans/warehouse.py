@@ -182,3 +182,10 @@ def shared_warehouse(spark: SparkSession, root: str, as_of: dt.date | dt.datetim
             wh = Warehouse(spark, root, as_of)
             _SHARED_WAREHOUSES[key] = wh
         return wh
+
+
+def release_shared(spark: SparkSession) -> None:
+    """Forget (and unpersist) every shared warehouse of this session."""
+    with _SHARED_LOCK:
+        for key in [k for k in _SHARED_WAREHOUSES if k[0] == spark.sparkContext.applicationId]:
+            _SHARED_WAREHOUSES.pop(key).release()
