@@ -20,6 +20,7 @@ from ledgerline.functions import (
     safe_divide,
     utc_date,
 )
+from ledgerline.functions.quantiles import exact_percentile
 
 # ---------------------------------------------------------------- customer value
 
@@ -32,13 +33,17 @@ def ltv_population(ltv: DataFrame) -> DataFrame:
 def ltv_summary(ltv: DataFrame) -> DataFrame:
     """Count, mean and median observed LTV, mean predicted LTV and mean tenure of buyers."""
     pop = ltv_population(ltv)
-    return pop.agg(
+    means = pop.agg(
         F.count(F.lit(1)).alias("customers"),
         exact_avg("observed_ltv").alias("avg_observed_ltv"),
-        F.median("observed_ltv").cast("double").alias("median_observed_ltv"),
         F.avg("predicted_12m_ltv").alias("avg_predicted_12m_ltv"),
         F.avg("tenure_months").alias("avg_tenure_months"),
     )
+    median = F.lit(exact_percentile(pop, "observed_ltv", 0.5)).cast("double")
+    return means.select(
+        "customers", "avg_observed_ltv", median.alias("median_observed_ltv"), "avg_predicted_12m_ltv",
+        "avg_tenure_months",
+    )
 
 
 def ltv_histogram(ltv: DataFrame, bins: int = 60, cap_quantile: float = 0.99) -> DataFrame:
@@ -46,10 +51,12 @@ def ltv_histogram(ltv: DataFrame, bins: int = 60, cap_quantile: float = 0.99) ->
 
     The cap is the interpolated ``cap_quantile`` of observed LTV; bins span
     [lowest kept value, cap] with the cap in the top bin.  Cap and lowest
-    value are scalar subqueries: Spark computes each once and inlines it.
+    value are scalars: the cap is found by selection (three one-row jobs,
+    without buffering every customer's value), the lowest kept value is a
+    scalar subquery.
     """
     pop = ltv_population(ltv).select("observed_ltv", "customer_segment")
-    cap = pop.agg(F.percentile("observed_ltv", cap_quantile)).scalar()
+    cap = F.lit(exact_percentile(pop, "observed_ltv", cap_quantile)).cast("double")
     kept = pop.filter(F.col("observed_ltv") <= cap)
     lo = kept.agg(F.min("observed_ltv")).scalar()
     width = (cap - lo) / F.lit(float(bins))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.config import as_date
 from ledgerline.functions import (
     exact_avg,
     exact_sum,
@@ -240,10 +239,10 @@ def customer_ltv(
 ) -> DataFrame:
     """Per user: observed and predicted 12-month value, order value, tenure, frequency, cadence, RFM.
 
-    ``as_of`` is already reflected in the dimension's ``days_since_last_order``;
-    it is accepted so the report states the clock it belongs to.
+    ``as_of`` is already reflected in the dimension's ``days_since_last_order``
+    (recency); it is part of the signature so callers state the clock the
+    report belongs to.
     """
-    del as_of
     revenue_months = mrr.filter(F.col("mrr_movement_type") != "churned").groupBy(F.col("user_id").alias("_uid")).agg(
         F.count_distinct("revenue_month").alias("_months"),
         exact_avg("monthly_revenue").alias("_avg_month"),

@@ -14,11 +14,11 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline import config, schemas
 from ledgerline.config import RunContext
-from ledgerline.operators import insights, quality, reports, runlog
+from ledgerline.operators import insights, quality, runlog
+from ledgerline.plans import refresh
 from ledgerline.plans.warehouse import LAYOUT, Warehouse, shared_warehouse
 from ledgerline.session import ensure_utc, warehouse_store
 from ledgerline.sources import bronze, sinks
@@ -458,21 +458,15 @@ def run_totals_validation(spark: SparkSession, root: str) -> DataFrame:
     return runlog.validate_run_totals(runlog.summarize_runs(runs, steps, DEFAULT_LOAD_TS), steps)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
 
 # ---------------------------------------------------------------- whole-warehouse runs
 
 
 def warehouse_full_build(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every layer of this root into its warehouse folder; one row per step."""
-    from ledgerline.plans import refresh
-
     return refresh.full_build(spark, root, f"{root_store(spark, root)}/full_build")
 
 
 def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily run for the default analysis date against this root's refreshed warehouse."""
-    from ledgerline.plans import refresh
-
     return refresh.daily_refresh(spark, root, f"{root_store(spark, root)}/daily", config.DEFAULT_AS_OF)

@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -150,14 +149,3 @@ def replace_by_key(
     new_state = cut_lineage(target.join(keys, key, "left_anti").unionByName(batch), staging_root)
     new_state.write.mode("overwrite").parquet(path)
 
-
-__all__ = [
-    "AnalysisException",
-    "cut_lineage",
-    "merge_upsert",
-    "overwrite_partitions",
-    "read_table",
-    "replace_by_key",
-    "table_exists",
-    "write_table",
-]

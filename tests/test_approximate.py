@@ -38,3 +38,19 @@ def test_ltv_quantiles_rank_bound(spark):
         at_most = sum(1 for v in group if v <= r.value)
         target = r.q * n
         assert below - 0.01 * n <= target <= at_most + 0.01 * n
+
+
+def test_exact_percentile_matches_buffered_percentile(spark):
+    import random
+
+    from ledgerline.functions.quantiles import exact_percentile
+
+    rng = random.Random(7)
+    cases = [[1.0], [2.0, 1.0], [float(rng.randint(0, 50)) for _ in range(5000)],
+             [rng.random() * 1e4 for _ in range(20000)], [None, 3.0, None, 3.0]]
+    for values in cases:
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        for p in (0.0, 0.25, 0.5, 0.99, 1.0):
+            got = exact_percentile(df, "v", p, accuracy=500)
+            ref = df.agg(F.percentile("v", p)).first()[0]
+            assert got == ref or abs(got - ref) <= 1e-9 * max(1.0, abs(ref)), (len(values), p, got, ref)
