@@ -25,6 +25,7 @@ from ledgerline.functions import (
     strict_greatest,
     utc_date,
 )
+from ledgerline.functions.ranking import rank_desc
 
 MOVEMENTS = ("new", "expansion", "contraction", "retained", "churned")
 
@@ -372,8 +373,9 @@ def subscription_health(mrr: DataFrame, funnel: DataFrame) -> DataFrame:
 def product_performance(fct_items: DataFrame) -> DataFrame:
     """Per product: completed sales, buyers, margin and returns, with category and overall ranks.
 
-    Ranks are competition ranks on the exact revenue.  The overall rank is a
-    window over one row per product, so it is bounded by the catalogue size.
+    Ranks are competition ranks on the exact revenue.  The overall rank is
+    computed by magnitude buckets (``functions.ranking``), so no single task
+    sorts the whole catalogue.
     """
     done = fct_items.filter(F.col("status") == "complete")
     keys = ["product_id", "product_name", "category", "brand", "department"]
@@ -390,12 +392,15 @@ def product_performance(fct_items: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_sold_at"),
     )
     in_cat = Window.partitionBy("category")
-    ranked = g.withColumns(
-        {
-            "revenue_rank_in_category": F.rank().over(in_cat.orderBy(F.col("_revenue").desc())),
-            "units_rank_in_category": F.rank().over(in_cat.orderBy(F.col("total_units_sold").desc())),
-            "overall_revenue_rank": F.rank().over(Window.orderBy(F.col("_revenue").desc())),
-        }
+    ranked = rank_desc(
+        g.withColumns(
+            {
+                "revenue_rank_in_category": F.rank().over(in_cat.orderBy(F.col("_revenue").desc())),
+                "units_rank_in_category": F.rank().over(in_cat.orderBy(F.col("total_units_sold").desc())),
+            }
+        ),
+        "_revenue",
+        "overall_revenue_rank",
     )
     return ranked.select(
         *keys,

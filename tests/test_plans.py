@@ -64,3 +64,20 @@ def test_scans_read_only_needed_columns(fresh):
     events = plan_text(fresh.table("session_funnel_monthly"))
     ev_scans = [ln for ln in events.splitlines() if "FileScan parquet" in ln and "web_events" in ln]
     assert ev_scans and all("uri" not in ln and "ip_address" not in ln for ln in ev_scans)
+
+
+def test_bucketed_rank_equals_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.ranking import rank_desc
+
+    rng = random.Random(3)
+    vals = [(i, float(rng.choice([0, 0, 1, 2.5, 100, 100, 1e6, -3, -3]) if i % 3 else rng.random() * 1e5)) for i in range(3000)]
+    vals.append((9999, None))
+    df = spark.createDataFrame(vals, "id bigint, v double")
+    got = {r.id: r.rk for r in rank_desc(df, "v", "rk").collect()}
+    ref = {r.id: r.rk for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    assert got == ref
