@@ -2,6 +2,7 @@
 
 from ledgerline.functions.columns import (
     NULL_KEY_PLACEHOLDER,
+    billing_month,
     clean_string,
     day_diff,
     exact_avg,
@@ -21,6 +22,7 @@ from ledgerline.functions.columns import (
 
 __all__ = [
     "NULL_KEY_PLACEHOLDER",
+    "billing_month",
     "clean_string",
     "day_diff",
     "exact_avg",

@@ -53,6 +53,11 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(_col(d), "month")
 
 
+def billing_month(ts: Column | str) -> Column:
+    """The billing period of a timestamp: the first day of its UTC month."""
+    return month_start(utc_date(ts))
+
+
 def month_diff(start: Column | str, end: Column | str) -> Column:
     """Calendar-month boundaries crossed from ``start`` to ``end`` (Jan 31 to Feb 1 is 1)."""
     s, e = _col(start), _col(end)

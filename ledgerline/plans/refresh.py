@@ -123,13 +123,16 @@ REPORTS = (
 )
 
 
-def _load_bronze(spark, root, store, run, as_of, full: bool, steps: list) -> None:
+def _load_bronze(spark, root, store, run, as_of, full: bool, steps: list) -> dict[str, DataFrame]:
+    """Load every bronze table; returns the stored tables (read once) for later steps."""
+    out: dict[str, DataFrame] = {}
     for name, (src, ingest, contract, required) in SMALL_BRONZE.items():
         df = ingest(load_source(spark, root, src), run)
         if contract is not None:
             quality.enforce_contract(df, contract, required, name)
         sinks.write_table(df, f"{store}/{name}", *LAYOUT[name])
-        steps.append(("bronze", name, sinks.read_table(spark, f"{store}/{name}").count(), "replaced"))
+        out[name] = sinks.read_table(spark, f"{store}/{name}", df.schema)
+        steps.append(("bronze", name, out[name].count(), "replaced"))
     for name, (src, ingest, ts_col, date_col) in bronze.INCREMENTAL_TABLES.items():
         path = f"{store}/{name}"
         raw = load_source(spark, root, src)
@@ -139,18 +142,20 @@ def _load_bronze(spark, root, store, run, as_of, full: bool, steps: list) -> Non
         else:
             sinks.overwrite_partitions(ingest(bronze.lookback_filter(raw, ts_col, as_of), run), path, (date_col,), LAYOUT[name][1])
             status = "partitions reloaded"
-        steps.append(("bronze", name, sinks.read_table(spark, path).count(), status))
+        out[name] = sinks.read_table(spark, path, ingest(raw, run).schema)
+        steps.append(("bronze", name, out[name].count(), status))
+    return out
 
 
 def _run_tests(spark: SparkSession, w: Warehouse, store: str, steps: list) -> DataFrame:
+    """Run the source rules and the model rules; the report is stored and returned."""
     sources = {n: w.source(n) for n in ("shop_users", "shop_orders", "order_items", "products", "web_events", "inventory_items", "distribution_centers")}
-    tables = {t: (sinks.read_table(spark, f"{store}/{t}") if sinks.table_exists(spark, f"{store}/{t}") else w.table(t))
-              for t in sorted({r.table for r in quality.MODEL_RULES})}
+    tables = {t: w.table(t) for t in sorted({r.table for r in quality.MODEL_RULES})}
     report = quality.quality_report(sources, quality.SOURCE_RULES).unionByName(
         quality.quality_report(tables, quality.MODEL_RULES)
     )
     sinks.write_table(report, f"{store}/_test_results")
-    stored = sinks.read_table(spark, f"{store}/_test_results")
+    stored = sinks.read_table(spark, f"{store}/_test_results", report.schema)
     for r in stored.groupBy("status").count().collect():
         steps.append(("test", f"rules {r['status']}", r["count"], "done"))
     return stored
@@ -179,14 +184,13 @@ def full_build(
     for name, df in (("traffic_source_map", channel_map), ("churn_thresholds", thresholds)):
         sinks.write_table(df, f"{store}/{name}")
         steps.append(("seed", name, sinks.read_table(spark, f"{store}/{name}").count(), "loaded"))
-    _load_bronze(spark, root, store, run, as_of, True, steps)
-    w = Warehouse(spark, root, as_of, run, store=store)
+    loaded = _load_bronze(spark, root, store, run, as_of, True, steps)
+    w = Warehouse(spark, root, as_of, run, store=store, tables=loaded)
     for kind, (_, silver) in SNAPSHOTS.items():
         hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts, store)
         steps.append(("snapshot", kind, hist.count(), "applied"))
     for name in ("fct_orders", "fct_order_items", "fct_user_sessions", *REPORTS):
-        w.table(name)
-        steps.append(("model", name, sinks.read_table(spark, f"{store}/{name}").count() if name in LAYOUT else w.table(name).count(), "built"))
+        steps.append(("model", name, w.table(name).count(), "built"))
     report = _run_tests(spark, w, store, steps)
     for check, df in (
         ("check_mrr_non_negative", quality.check_mrr_non_negative(w.table("rpt_mrr"))),
@@ -217,8 +221,8 @@ def daily_refresh(
     run = run or RunContext(run_id=f"daily-{config.as_date(as_of).isoformat()}", run_ts=as_timestamp(as_of))
     store = store.rstrip("/")
     steps: list[tuple[str, str, int, str]] = []
-    _load_bronze(spark, root, store, run, as_of, False, steps)
-    w = Warehouse(spark, root, as_of, run)
+    loaded = _load_bronze(spark, root, store, run, as_of, False, steps)
+    w = Warehouse(spark, root, as_of, run, tables=loaded)
     for kind, (_, silver) in SNAPSHOTS.items():
         hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts, store)
         steps.append(("snapshot", kind, hist.count(), "applied"))
@@ -226,12 +230,9 @@ def daily_refresh(
     for name, df in merged.items():
         steps.append(("merge", name, df.count(), "merged"))
     # Reports read the merged facts, as stored, like every other consumer of the facts.
-    stored = Warehouse(spark, root, as_of, run, tables=merged)
+    stored = Warehouse(spark, root, as_of, run, store=store, tables={**loaded, **merged})
     for name in REPORTS:
-        df = stored.table(name)
-        parts, cluster = LAYOUT.get(name, ((), ()))
-        sinks.write_table(df, f"{store}/{name}", parts, cluster)
-        steps.append(("model", name, sinks.read_table(spark, f"{store}/{name}").count(), "rebuilt"))
+        steps.append(("model", name, stored.table(name).count(), "rebuilt"))
     report = _run_tests(spark, stored, store, steps)
     if fail_on_error:
         quality.assert_quality(report)
