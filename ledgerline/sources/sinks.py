@@ -25,9 +25,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table written by these writers (partition columns come back typed by the schema)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    """Read a table written by these writers.
+
+    With a schema, partition columns come back typed by it and every column in
+    its order (Spark otherwise appends partition columns at the end).
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _layout(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[str, ...]) -> DataFrame:
