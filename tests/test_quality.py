@@ -75,3 +75,15 @@ def test_freshness(spark):
     assert set(rows) == set(quality.FRESHNESS_LIMITS)
     for r in rows.values():
         assert r.status in ("pass", "warn", "error")
+
+
+def test_lookup_with_wrong_schema_fails(spark, tmp_path):
+    from ledgerline.sources.tables import SchemaMismatch, load_seed
+
+    path = str(tmp_path / "traffic_source_map.parquet")
+    # Made-up lookup whose flag column arrives as text.
+    spark.createDataFrame([("Organic", "organic_search", "no")], "raw_traffic_source string, normalized_channel string, is_paid string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load_seed(spark, path, schemas.CHANNEL_MAP)
+    good = load_seed(spark, f"{data_dir('sf0.01')}/traffic_source_map.parquet", schemas.CHANNEL_MAP)
+    assert good.count() == 7
