@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline import config, schemas
 from ledgerline.config import RunContext, as_timestamp
-from ledgerline.operators import history, marts, quality
+from ledgerline.operators import clean, history, marts, quality
 from ledgerline.plans.warehouse import LAYOUT, Warehouse
 from ledgerline.session import ensure_utc
 from ledgerline.sources import bronze, sinks
@@ -60,20 +60,33 @@ def merge_fact(spark: SparkSession, path: str, name: str, batch: DataFrame, key:
     return sinks.read_table(spark, path, batch.schema).select(*batch.columns)
 
 
+def _since(w: Warehouse, source: str, cutoff: dt.date) -> DataFrame:
+    """A raw source's rows created on or after ``cutoff`` (the predicate reaches the Parquet scan)."""
+    return w.source(source).filter(F.col("created_at") >= F.lit(as_timestamp(cutoff)))
+
+
 def orders_batch(w: Warehouse, cutoff: dt.date) -> DataFrame:
-    """Order facts of orders dated on or after ``cutoff`` (their line totals over all their lines)."""
-    return w.table("fct_orders").filter(F.col("order_date") >= F.lit(cutoff))
+    """Order facts of orders dated on or after ``cutoff``; their line totals cover all their lines.
+
+    Only recent orders are cleaned, and only their lines are enriched (a
+    semi join on the recent order ids), so the batch costs the lookback
+    window, not the whole history.  User context comes from the full dimension.
+    """
+    orders = clean.clean_orders(_since(w, "shop_orders", cutoff))
+    lines = w.source("order_items").join(orders.select("order_id"), "order_id", "left_semi")
+    items = clean.enrich_order_items(lines, w.source("products"), w.source("inventory_items"))
+    return marts.fct_orders(orders, items, w.table("dim_users"))
 
 
 def order_items_batch(w: Warehouse, cutoff: dt.date) -> DataFrame:
     """Line facts from lines created on or after ``cutoff``, newest version per line."""
-    recent = w.table("slv_order_items").filter(F.col("created_date") >= F.lit(cutoff))
+    recent = clean.enrich_order_items(_since(w, "order_items", cutoff), w.source("products"), w.source("inventory_items"))
     return marts.fct_order_items(recent, w.table("dim_users"), w.table("dim_products"))
 
 
 def sessions_batch(w: Warehouse, cutoff: dt.date) -> DataFrame:
     """Session facts re-aggregated from events dated on or after ``cutoff`` only."""
-    recent = w.table("slv_events").filter(F.col("event_date") >= F.lit(cutoff))
+    recent = clean.clean_events(_since(w, "web_events", cutoff), w.source("traffic_source_map"))
     return marts.fct_user_sessions(recent, w.table("dim_users"))
 
 
