@@ -36,9 +36,11 @@ def snapshot_table(spark: SparkSession, path: str, kind: str, current: DataFrame
     fn, _ = SNAPSHOTS[kind]
     previous = sinks.read_table(spark, path) if sinks.table_exists(spark, path) else None
     new_history = fn(previous, current, run_ts)
+    staging = None
     if previous is not None:
-        new_history = sinks.cut_lineage(new_history, staging_root)
+        new_history, staging = sinks.staged(new_history, staging_root)
     new_history.write.mode("overwrite").parquet(path)
+    sinks.remove_staging(spark, staging)
     return sinks.read_table(spark, path, new_history.schema)
 
 

@@ -64,20 +64,36 @@ def write_table(
     writer.parquet(path)
 
 
-def cut_lineage(df: DataFrame, staging_root: str | None = None) -> DataFrame:
+def staged(df: DataFrame, staging_root: str | None = None) -> tuple[DataFrame, str | None]:
     """Materialise ``df`` so that later writes no longer read its inputs.
 
     Uses ``checkpoint()`` into the session's reliable checkpoint folder;
-    without one, writes a staging table under ``staging_root`` and reads it back.
+    without one, writes a new staging table under ``staging_root`` and reads
+    it back.  Returns the frame and the staging folder made (or None), which
+    the caller removes once its final write is done.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        return df.checkpoint(eager=True), None
     if staging_root is None:
         raise ValueError("set a checkpoint directory (spark.checkpoint.dir) or pass a staging folder")
     path = f"{staging_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def cut_lineage(df: DataFrame, staging_root: str | None = None) -> DataFrame:
+    """``staged`` without tracking the staging folder."""
+    return staged(df, staging_root)[0]
+
+
+def remove_staging(spark: SparkSession, path: str | None) -> None:
+    """Delete a staging folder that ``staged`` made in this run (nothing else)."""
+    if not path or "/_staging/" not in path:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def overwrite_partitions(batch: DataFrame, path: str, partition_by: tuple[str, ...], cluster_by: tuple[str, ...] = ()) -> None:
@@ -122,13 +138,14 @@ def merge_upsert(
     affected = old_parts.union(batch.select(partition_col)).distinct().withColumnRenamed(partition_col, "_part")
     in_affected = target[partition_col].eqNullSafe(affected["_part"])
     kept = target.join(affected, in_affected, "left_semi").join(batch_keys, key, "left_anti")
-    new_state = cut_lineage(kept.unionByName(batch), staging_root)
+    new_state, staging = staged(kept.unionByName(batch), staging_root)
     written = new_state.select(F.col(partition_col).alias("_written")).distinct()
     emptied = affected.join(written, affected["_part"].eqNullSafe(written["_written"]), "left_anti")
     empty_parts = [row[0] for row in emptied.collect()]
     overwrite_partitions(new_state, path, (partition_col,), cluster_by)
     for value in empty_parts:
         _overwrite_partition_empty(spark, path, batch.schema, partition_col, value)
+    remove_staging(spark, staging)
 
 
 def _overwrite_partition_empty(spark: SparkSession, path: str, schema, partition_col: str, value) -> None:
@@ -151,6 +168,7 @@ def replace_by_key(
         return
     target = read_table(spark, path, batch.schema)
     keys = batch.select(key).distinct()
-    new_state = cut_lineage(target.join(keys, key, "left_anti").unionByName(batch), staging_root)
+    new_state, staging = staged(target.join(keys, key, "left_anti").unionByName(batch), staging_root)
     new_state.write.mode("overwrite").parquet(path)
+    remove_staging(spark, staging)
 

@@ -65,3 +65,15 @@ def test_schema_drift_fails_before_merge(spark, scratch_dir):
     with pytest.raises(ContractViolation):
         refresh.merge_fact(spark, path, "fct_orders", drifted, ["order_id"], scratch_dir)
     assert sinks.read_table(spark, path).count() == 1
+
+
+def test_staging_folders_are_removed_after_a_merge(spark, tmp_path):
+    from ledgerline.sources.sinks import remove_staging
+
+    # The test session has a checkpoint folder, so stage by hand the way ``staged`` does without one.
+    path = f"{tmp_path}/_staging/manual"
+    spark.createDataFrame([(1, "a")], "k bigint, v string").write.parquet(path)
+    remove_staging(spark, path)
+    assert not os.path.exists(path)
+    remove_staging(spark, str(tmp_path))  # not a staging folder: left alone
+    assert os.path.exists(str(tmp_path))
