@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.storage import text_batches
+
 # The vocabulary's split pattern: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A single space between two other characters always begins a match, so a text may be cut in front of it.
@@ -55,6 +57,7 @@ def encode_texts(docs: DataFrame, rank_path: str | None = None, text_col: str =
     The rank file (under a megabyte) is read once by the caller and travels with the tasks. A null text counts as
     empty and gives no ids. A column that already has the name ``to`` is replaced; an empty table stays empty.
     """
+    text_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

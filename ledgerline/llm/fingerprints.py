@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.hashing import mix64, word_hashes
-from ledgerline.llm.storage import materialize
+from ledgerline.llm.storage import materialize, text_batches
 
 BITS = 128
 WORDS = T.ArrayType(T.LongType())
@@ -139,6 +139,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     in at most ``radius`` bits, the document itself included. Returns one row per input row with ``doc_id``,
     ``n_chars``, ``edited_sha256`` and both fingerprints; for odd rows see ``with_following_text``.
     """
+    text_batches(docs.sparkSession)
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.char_length("text") - half), F.left("next_text", half))
     own, changed = F.col("fingerprint"), F.col("edited_fingerprint")

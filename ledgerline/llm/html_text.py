@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.storage import text_batches
+
 WINDOW = 3  # lines whose lengths are summed
 
 # Elements whose content is not part of an article.
@@ -128,4 +130,5 @@ def extract_text(pages: DataFrame, html_col: str = "html", to: str = "text") ->
     Null pages count as empty. Pages are handled one by one, so repeated rows give repeated texts and an empty table
     stays empty. A column that already has the name ``to`` is replaced.
     """
+    text_batches(pages.sparkSession)
     return pages.withColumn(to, _main_text(html_col))

@@ -14,14 +14,14 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import mix64, shingle_hashes
-from ledgerline.llm.storage import materialize
+from ledgerline.llm.storage import materialize, text_batches
 
 WIDTH = 5  # words in a shingle
 PERCENT = 75  # least Jaccard similarity of a link, in percent
 BANDS = 40  # with 5 rows each, a pair at 75 % similarity shares no band once in 50,000 times
 ROWS = 5
-PRINT_BITS = 1024  # one bit of each of as many coordinates estimates a similarity before texts are fetched
-PRINT_AGREE = 850  # a pair at 75 % similarity agrees in 896 bits, with a standard deviation of 11
+PRINT_BITS = 2048  # one bit of each of as many coordinates estimates a similarity before texts are fetched
+PRINT_AGREE = 1728  # a pair at 75 % similarity agrees in 1,792 bits, with a standard deviation of 15
 SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.BinaryType()),
@@ -104,20 +104,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows share a group, and rows with one id are one document. An empty table gives no rows. Further columns of
     ``docs`` are not looked at.
     """
+    text_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketches = materialize(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), _sketch("text").alias("s"))
         .select("doc_id", "text_key", "s.*")
     )
     classes = materialize(
-        sketches.filter("set_key is not null").groupBy(F.col("set_key").alias("node"))
+        sketches.filter("set_key is not null").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.any_value("bands").alias("bands"))
-        .select("node", "first.*", "bands")
-    )
+        .select("set_key", "first.*", "bands")
+    ).withColumn("node", F.monotonically_increasing_id())  # stable: it numbers rows that are stored
     roots = connected_components(_links(docs, classes))
-    groups = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = classes.select("node", "set_key", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = groups.join(lowest, "root").select(F.col("node").alias("set_key"), "component_id")
+    groups = groups.join(lowest, "root").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.hashing import word_hashes
+from ledgerline.llm.storage import text_batches
 
 # A sentence ends after closing punctuation and the white space behind it, or with its line.
 SENTENCE_END = re.compile(r"[.!?]+[\"')\]]*\s+|\n")
@@ -85,6 +86,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sentences and ``first_docs``, the sorted ids of the documents that keep the removed passages. Null texts stay
     null; repeated rows are one document; an empty table gives no rows. Further columns are not looked at.
     """
+    text_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = docs.select("doc_id", F.inline(_spans("text")))
     repeated = (

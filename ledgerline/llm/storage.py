@@ -29,3 +29,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder, so a lost executor costs no recomputation."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most this many rows at once to Python: texts are long, and a batch is held several times over."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
