@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def bands_for(similarity: float, missed: float = MISSED) -> int:
     return math.ceil(math.log(missed) / math.log(1 - similarity))
 
 
+def permutation(k: int) -> Callable[[Column], Column]:
+    """The k-th of the hash functions whose minima make up a signature."""
+    return lambda x: F.xxhash64(x, F.lit(k))
+
+
 def notice_table(spark: SparkSession, notices: Mapping[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """The notices as ``license``, ``notice`` (its number), ``shingles`` and ``reach``, the power of two that holds them."""
     rows = [(name, n, text) for n, (name, text) in enumerate((k, t) for k, texts in notices.items() for t in texts)]
@@ -89,7 +94,7 @@ def scan_licenses(
     bands = bands_for(CONTAINED * 0.5 / 2.0)
 
     def banded(df: DataFrame, *columns: str) -> DataFrame:
-        lows = [F.array_min(F.transform("shingles", lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(bands)]
+        lows = [F.array_min(F.transform("shingles", permutation(k))) for k in range(bands)]
         return df.select(*columns, "reach", "shingles", F.posexplode(F.array(*lows)).alias("band", "low"))
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("text is not null")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import materialize
 
-DEPTH = 3  # leading tokens that choose a leaf, after the token count
+DEPTH = 2  # leading tokens that choose a leaf, after the token count
 MIN_DOCS = 10  # a template in as many documents is boilerplate
 BLANKS = " \t\x0b\x0c\r"
 
@@ -30,7 +30,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove lines whose template recurs in ``min_docs`` documents or more; the first document keeps its line.
 
-    A line's path in the tree is its token count and its first three tokens. In a leaf that enough documents
+    A line's path in the tree is its token count and its first two tokens. In a leaf that enough documents
     reach, a token shared by half of the leaf's lines at its position is constant and any other position is a
     variable field. Lines that agree with all constants, at least two thirds of their tokens, are one template;
     every other line is a template of its own, up to its numbers. Votes are counted on the cluster, so the outcome
