@@ -12,7 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Root of every linked node.
 
     ``links`` has columns ``a`` and ``b`` of one orderable type. Each round hooks every node to its smallest
-    neighbour, follows that hook once more, and rewrites the links between the new roots, until none is left.
+    neighbour, follows the hooks to their end, and rewrites the links between the ends, until none is left. A round
+    leaves at most half of the linked nodes, and each step along the hooks doubles their reach, so long chains
+    take few jobs too.
     Links repeated, reversed or from a node to itself change nothing; no links give no rows; links with a null
     end are ignored. Returns ``node`` and ``root``; two nodes share a root when a chain of links joins them.
     """
@@ -24,8 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
             .select("node", F.least("node", "low").alias("root"))
         )
-        far = hooks.select(F.col("node").alias("root"), F.col("root").alias("far"))
-        hooks = materialize(hooks.join(far, "root").select("node", F.col("far").alias("root")))
+        hooks = _ends(hooks)
         if roots is None:
             roots = hooks
         else:
@@ -41,5 +42,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _ends(hooks: DataFrame) -> DataFrame:
+    """Replace the root of every node by the root's own root, until all are final."""
+    moved = True
+    while moved:
+        far = hooks.select(F.col("node").alias("root"), F.col("root").alias("far"))
+        further = materialize(hooks.join(far, "root").select("node", F.col("far").alias("root"), (F.col("far") != F.col("root")).alias("moved")))
+        moved = not further.filter("moved").isEmpty()
+        hooks = further.select("node", "root")
+    return hooks
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()

@@ -26,17 +26,22 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN_TAGS = frozenset(("article", "main"))
-# Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
-    "footer header menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor "
+# Words in class, id or role that mark menus, sidebars and reader comments. They stand beside an article, not in it.
+BORDER_NAMES = frozenset(
+    "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer header menu nav navbar navigation sidebar".split()
+)
+BORDER_TAGS = frozenset(("nav", "header", "footer"))
+# Words that mark notices, adverts and other inserts, which may interrupt an article.
+INSERT_NAMES = frozenset(
+    "ad ads advert advertisement banner cookie cookies newsletter notice popup promo related search share sharing social sponsor "
     "sponsored subscribe".split()
 )
+HIDDEN = "hidden"
 NAME_PARTS = re.compile(r"[a-z0-9]+")
 
 
 class _Lines(HTMLParser):
-    """Collects a page's blocks as lines; a boilerplate element leaves blank lines, so text beside it stands apart."""
+    """Collects a page's blocks as lines; menus and the like leave blank lines, so text on either side stands apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -62,17 +67,20 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID_TAGS:
             return
-        if tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN_TAGS) and self.is_aside(attrs):
+        names = self.names(attrs)
+        marked = tag not in ("html", "body", *MAIN_TAGS) and not names.isdisjoint(BORDER_NAMES | INSERT_NAMES | {HIDDEN})
+        if tag in ASIDE_TAGS or marked:
             self.skipped.append(tag)
-            if not self.main:
+            if not self.main and (tag in BORDER_TAGS or not names.isdisjoint(BORDER_NAMES)):
                 self.lines += [("", False)] * WINDOW
         elif tag in MAIN_TAGS:
             self.main += 1
 
     @staticmethod
-    def is_aside(attrs: list[tuple[str, str | None]]) -> bool:
-        names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        return any(key == "hidden" for key, _ in attrs) or not ASIDE_NAMES.isdisjoint(NAME_PARTS.findall(names.lower()))
+    def names(attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words in an element's class, id and role, and whether it is hidden."""
+        words = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
+        return {*NAME_PARTS.findall(words.lower()), *(HIDDEN for key, _ in attrs if key == "hidden")}
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
@@ -97,7 +105,7 @@ def main_text(html: str | None) -> str:
 
     Markup goes first, and each block becomes a line. Text lengths are summed over a sliding window of three lines.
     A surge, where the sum rises from zero, opens a stretch of text and a dive, where it is back at zero, closes it;
-    the blank lines that menus, adverts and the like leave make the dives. The stretch with the most text is the
+    the blank lines that menus, sidebars and the like leave make the dives. The stretch with the most text is the
     article. Where a page marks its article, lines outside of it have no length, and all stretches inside count.
     """
     parser = _Lines()
