@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import materialize
+from ledgerline.llm.storage import materialize, stored
 
 DEPTH = 2  # leading tokens that choose a leaf, after the token count
 MIN_DOCS = 10  # a template in as many documents is boilerplate
@@ -48,7 +48,7 @@ def drop_recurring_lines(
         .select("doc_id", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"),
                 _line_key(F.col("line")).alias("line_key"), "tokens")
     )
-    recurring = materialize(_recurring(lines, min_docs))
+    recurring = stored(_recurring(lines, min_docs))
     hits = (
         lines.select("doc_id", "leaf", "line_key").join(recurring, ["leaf", "line_key"])
         .filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
@@ -69,7 +69,8 @@ def drop_recurring_lines(
 
 def _recurring(lines: DataFrame, min_docs: int) -> DataFrame:
     """Keys of the lines to drop, each with the document that keeps its template."""
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("leaf_docs")).filter(F.col("leaf_docs") >= min_docs)
+    # Stored, so that few busy leaves are sent to the lines instead of shuffling every line to its leaf.
+    busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("leaf_docs")).filter(F.col("leaf_docs") >= min_docs))
     known = materialize(
         lines.join(busy, "leaf").groupBy("leaf", "line_key")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.any_value("tokens").alias("tokens"),

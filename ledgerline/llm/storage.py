@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder as Parquet, so that Spark knows their size when it joins them."""
+    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send at most this many rows at once to Python: texts are long, and a batch is held several times over."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
