@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.hashing import word_hashes
-from ledgerline.llm.storage import text_batches
+from ledgerline.llm.storage import stored, text_batches
 
 # A sentence ends after closing punctuation and the white space behind it, or with its line.
 SENTENCE_END = re.compile(r"[.!?]+[\"')\]]*\s+|\n")
@@ -89,7 +89,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = docs.select("doc_id", F.inline(_spans("text")))
-    repeated = (
+    # Stored, so that a passage found everywhere doesn't tie the join to the partitions of the count.
+    repeated = stored(
         found.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("origin"))
         .filter("n > 1").select("span", "origin")
     )
