@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+    """Whether a write of a Parquet table at ``path`` has been committed; what a stopped first load leaves doesn't count."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
@@ -102,6 +102,9 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_by: tuple[str, .
     On the first load (no table yet) this writes the whole batch.  Rerunning
     the same batch gives the same table.
     """
+    if not table_exists(batch.sparkSession, path):
+        write_table(batch, path, partition_by, cluster_by)
+        return
     writer = (
         _layout(batch, tuple(partition_by), tuple(cluster_by))
         .write.mode("overwrite")
