@@ -17,37 +17,37 @@ from ledgerline.llm.storage import read_table, shared_folder
 
 
 def _matching(docs: DataFrame, decided: DataFrame, how: str = "inner") -> DataFrame:
-    """Join decisions to the documents they were made for; ``decided`` names its id ``id``."""
-    return docs.join(decided, F.col("doc_id").eqNullSafe(F.col("id")), how)
+    """Join decisions to the documents they were made for; ``decided`` names its columns ``decided_...``, unlike any of theirs."""
+    return docs.join(decided, F.col("doc_id").eqNullSafe(F.col("decided_id")), how)
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose source mostly does."""
-    kept = quality_rules.judge_documents(docs).filter("kept").select(F.col("doc_id").alias("id")).distinct()
+    kept = quality_rules.judge_documents(docs).filter("kept").select(F.col("doc_id").alias("decided_id")).distinct()
     return _matching(docs, kept, "left_semi")
 
 
 def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove recurring lines; every document stays, with what is left of its text."""
     edited = line_templates.drop_recurring_lines(docs).filter("n_dropped > 0").select(
-        F.col("doc_id").alias("id"), F.col("text").alias("rest")
-    ).dropDuplicates(["id"])
-    text = F.coalesce("rest", "text")
+        F.col("doc_id").alias("decided_id"), F.col("text").alias("decided_text")
+    ).dropDuplicates(["decided_id"])
+    text = F.coalesce("decided_text", "text")
     return _matching(docs, edited, "left").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("id")).distinct()
+    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("decided_id")).distinct()
     return _matching(docs, kept, "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mix the sources to their target weights: a document appears as often as the mix takes it."""
     taken = mixing.mix_sources(sized_documents(docs)).filter("copies > 0 and size > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies"))
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return _matching(docs, copies).select(*docs.columns, repeated.alias("copy")).select(docs.columns)
+    copies = taken.groupBy(F.col("doc_id").alias("decided_id")).agg(F.max("copies").cast("int").alias("decided_copies"))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("decided_copies")))
+    return _matching(docs, copies).select(*docs.columns, repeated.alias("decided_copy")).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
