@@ -18,7 +18,7 @@ def _masked_lines(text: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(BLANKS)), r"[\x20\x09\x0B-\x0D]+")
+    return F.split(line, r"[\x20\x09\x0B-\x0D]+")
 
 
 def _line_key(line: Column) -> Column:
@@ -42,16 +42,23 @@ def drop_recurring_lines(
     alike. An empty table gives no rows.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    lines = (
+    # Stored once: the counts read its narrow columns only, and no text is cut into lines again until the end.
+    line = F.btrim("line", F.lit(BLANKS))
+    lines = stored(
         docs.select("doc_id", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
-        .withColumn("tokens", _tokens(F.col("line"))).filter(F.col("tokens")[0] != "")
+        .select("doc_id", line.alias("line")).filter("line <> ''").withColumn("tokens", _tokens(F.col("line")))
         .select("doc_id", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"),
-                _line_key(F.col("line")).alias("line_key"), "tokens")
+                F.xxhash64("line").alias("line_key"), "line")
+    )
+    placed = stored(
+        lines.select("doc_id", "leaf", "line_key").join(_templates(lines, min_docs), ["leaf", "line_key"])
+    )
+    recurring = (
+        placed.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template")
+        .agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc")).filter(F.col("docs") >= min_docs)
     )
-    recurring = stored(_recurring(lines, min_docs))
     hits = (
-        lines.select("doc_id", "leaf", "line_key").join(recurring, ["leaf", "line_key"])
-        .filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+        placed.join(recurring, ["leaf", "template"]).filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .groupBy(F.col("doc_id").alias("hit")).agg(F.collect_set("line_key").alias("drop"))
     )
     raw = F.split("text", "\n")
@@ -67,27 +74,25 @@ def drop_recurring_lines(
     )
 
 
-def _recurring(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Keys of the lines to drop, each with the document that keeps its template."""
+def _templates(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The template of every distinct line, for templates with at least ``min_docs`` lines."""
     # Stored, so that few busy leaves are sent to the lines instead of shuffling every line to its leaf.
-    busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("leaf_docs")).filter(F.col("leaf_docs") >= min_docs))
+    busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines")).filter(F.col("leaf_lines") >= min_docs))
     known = materialize(
         lines.join(busy, "leaf").groupBy("leaf", "line_key")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.any_value("tokens").alias("tokens"),
-             F.any_value("leaf_docs").alias("leaf_docs"))
+        .agg(F.count("*").alias("n"), F.any_value("line").alias("line"), F.any_value("leaf_lines").alias("leaf_lines"))
+        .withColumn("tokens", _tokens(F.col("line"))).drop("line")
     )
-    votes = known.select("leaf", "leaf_docs", "n", F.posexplode("tokens").alias("place", "token"))
+    votes = known.select("leaf", "leaf_lines", "n", F.posexplode("tokens").alias("place", "token"))
     constants = (
-        votes.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"), F.any_value("leaf_docs").alias("leaf_docs"))
-        .filter(2 * F.col("n") >= F.col("leaf_docs"))
+        votes.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"), F.any_value("leaf_lines").alias("leaf_lines"))
+        .filter(2 * F.col("n") >= F.col("leaf_lines"))
         .groupBy("leaf", "place").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
         .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("constants"))
     )
     general = 3 * F.size("constants") >= 2 * F.size("tokens")
     agrees = F.forall(F.map_entries("constants"), lambda c: F.get("tokens", c["key"]) == c["value"])
-    placed = known.join(constants, "leaf").withColumn("template", F.when(general & agrees, 0).otherwise(F.col("line_key")))
-    wide = placed.groupBy("leaf", "template").agg(F.sum("n").alias("docs"), F.min("first_doc").alias("first_doc"))
-    return (
-        placed.select("leaf", "line_key", "template")
-        .join(wide.filter(F.col("docs") >= min_docs), ["leaf", "template"]).select("leaf", "line_key", "first_doc")
-    )
+    template = F.when(general & agrees, 0).otherwise(F.col("line_key"))
+    found = known.join(constants, "leaf").select("leaf", "line_key", "n", template.alias("template"))
+    wide = found.groupBy("leaf", "template").agg(F.sum("n").alias("lines")).filter(F.col("lines") >= min_docs)
+    return stored(found.drop("n").join(wide.drop("lines"), ["leaf", "template"]))

@@ -11,7 +11,7 @@ from ledgerline.llm.line_templates import drop_recurring_lines
 from ledgerline.llm.repeated_spans import remove_repeated_spans, sentences
 from ledgerline.llm.sharding import assign_shards, write_shards
 from tests.conftest import data_dir
-from tests.llm.conftest import prose
+from tests.llm.conftest import VOCABULARY, prose
 
 
 def fair_targets(sizes, weights=(5, 2, 1), most=3):
@@ -105,6 +105,12 @@ def test_recurring_lines_and_templates_go(documents, odd):
     assert drop_recurring_lines(documents([])).count() == 0
 
 
+def test_a_template_repeated_inside_one_document_stays(documents):
+    items = "\n".join(f"pack the {word} crate before the evening train leaves" for word in VOCABULARY[:20])
+    docs = documents([(1, items, "a"), (2, f"pack the {VOCABULARY[30]} crate before the evening train leaves", "a")])
+    assert {r.n_dropped for r in drop_recurring_lines(docs).collect()} == {0}
+
+
 def test_repeated_passages_stay_once(documents, odd):
     passage = "Ab cd ef gh ij kl mn op qr st uv wx yz. " * 1 + prose(900, 55).replace("\n", " ")
     alone = " ".join(f"w{i}" for i in range(60)) + "."
