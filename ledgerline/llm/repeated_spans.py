@@ -88,7 +88,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     text_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = docs.select("doc_id", F.inline(_spans("text")))
+    found = stored(docs.select("doc_id", F.inline(_spans("text"))))  # read twice, hashed once
     # Stored, so that a passage found everywhere doesn't tie the join to the partitions of the count.
     repeated = stored(
         found.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("origin"))
@@ -100,8 +100,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.collect_set(F.struct("first", "last")).alias("ranges"),
              F.array_sort(F.collect_set("origin.doc_id")).alias("first_docs"))
     )
+    # The removals grow with the corpus, so they are merged with it at every size rather than broadcast while small.
     return (
-        docs.join(removals, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        docs.join(removals.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
         .select("doc_id", _without("text", "ranges").alias("out"),
                 F.coalesce("first_docs", F.array().cast("array<long>")).alias("first_docs"))
         .select("doc_id", "out.*", "first_docs")
