@@ -26,7 +26,7 @@ def _line_key(line: Column) -> Column:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Remove lines whose template recurs in ``min_docs`` documents or more; the first document keeps its line.
 
@@ -39,9 +39,10 @@ def drop_recurring_lines(
     Returns one row per input row: ``doc_id``, ``text`` without the dropped lines, ``n_lines`` and ``n_dropped``.
     The document with the smallest id keeps the lines of a template, so no content vanishes. A copy of other
     documents can be left with an empty text; a null text stays null. Blank lines stay. Repeated rows are treated
-    alike. An empty table gives no rows.
+    alike. An empty table gives no rows. The columns named in ``carry`` come back in a struct ``carried``.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried)
     # Stored once: the counts read its narrow columns only, and no text is cut into lines again until the end.
     line = F.btrim("line", F.lit(BLANKS))
     lines = stored(
@@ -53,7 +54,8 @@ def drop_recurring_lines(
     placed = stored(
         lines.select("doc_id", "leaf", "line_key").join(_templates(lines, min_docs), ["leaf", "line_key"])
     )
-    recurring = (
+    # Stored, so that a template found everywhere doesn't tie the join to the partitions of the count.
+    recurring = stored(
         placed.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template")
         .agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc")).filter(F.col("docs") >= min_docs)
     )
@@ -61,16 +63,17 @@ def drop_recurring_lines(
         placed.join(recurring, ["leaf", "template"]).filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .groupBy(F.col("doc_id").alias("hit")).agg(F.collect_set("line_key").alias("drop"))
     )
+    # The edits grow with the corpus, so they are merged with it at every size rather than broadcast while small.
     raw = F.split("text", "\n")
     kept = F.filter(
         F.arrays_zip(raw.alias("raw"), _masked_lines(F.col("text")).alias("masked")),
         lambda x: ~F.array_contains("drop", _line_key(x["masked"])),
     )
     return (
-        docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit")), "left")
+        docs.join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("hit")), "left")
         .withColumn("kept", F.when(F.col("drop").isNull(), raw).otherwise(F.transform(kept, lambda x: x["raw"])))
         .select("doc_id", F.array_join("kept", "\n").alias("text"), F.coalesce(F.size(raw), F.lit(0)).alias("n_lines"),
-                F.coalesce(F.size(raw) - F.size("kept"), F.lit(0)).alias("n_dropped"))
+                F.coalesce(F.size(raw) - F.size("kept"), F.lit(0)).alias("n_dropped"), *["carried"] * bool(carry))
     )
 
 
