@@ -29,11 +29,9 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove recurring lines; every document stays, with what is left of its text."""
-    edited = line_templates.drop_recurring_lines(docs).filter("n_dropped > 0").select(
-        F.col("doc_id").alias("decided_id"), F.col("text").alias("decided_text")
-    ).dropDuplicates(["decided_id"])
-    text = F.coalesce("decided_text", "text")
-    return _matching(docs, edited, "left").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = tuple(name for name in docs.columns if name != "text")
+    edited = line_templates.drop_recurring_lines(docs, carry=others).select("carried.*", "text")
+    return edited.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
