@@ -23,7 +23,7 @@ from ledgerline.plans.warehouse import LAYOUT, Warehouse, shared_warehouse
 from ledgerline.session import ensure_utc, warehouse_store
 from ledgerline.sources import bronze, sinks
 from ledgerline.sources.tables import load_seeds as _load_seed_tables
-from ledgerline.sources.tables import load_source
+from ledgerline.sources.tables import load_declared, load_source
 
 log = logging.getLogger("ledgerline")
 
@@ -78,7 +78,7 @@ def brz_users_load(spark: SparkSession, root: str, run: RunContext | None = None
     """Full reload of bronze users: contract enforced before the table is replaced."""
     ensure_utc(spark)
     run = run or RunContext()
-    df = bronze.ingest_users(load_source(spark, root, "shop_users"), run)
+    df = bronze.ingest_users(load_declared(spark, root, "shop_users"), run)
     quality.enforce_contract(df, schemas.BRZ_USERS, schemas.BRZ_USERS_REQUIRED, "brz_users")
     _warn_count("brz_users.email unique", quality.check_unique(df, "email"))
     return publish(spark, root, "brz_users", df)
@@ -88,7 +88,7 @@ def brz_products_load(spark: SparkSession, root: str, run: RunContext | None = N
     """Full reload of bronze products: contract enforced before the table is replaced."""
     ensure_utc(spark)
     run = run or RunContext()
-    df = bronze.ingest_products(load_source(spark, root, "products"), run)
+    df = bronze.ingest_products(load_declared(spark, root, "products"), run)
     quality.enforce_contract(df, schemas.BRZ_PRODUCTS, schemas.BRZ_PRODUCTS_REQUIRED, "brz_products")
     _warn_count("brz_products.product_name not_null", quality.check_not_null(df, "product_name"))
     return publish(spark, root, "brz_products", df)

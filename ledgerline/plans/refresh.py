@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from ledgerline import config, schemas
 from ledgerline.config import RunContext, as_timestamp
 from ledgerline.operators import clean, history, marts, quality
-from ledgerline.plans.warehouse import LAYOUT, Warehouse
+from ledgerline.plans.warehouse import LAYOUT, Warehouse, release_stale
 from ledgerline.session import ensure_utc
 from ledgerline.sources import bronze, sinks
-from ledgerline.sources.tables import load_seeds, load_source
+from ledgerline.sources.tables import load_declared, load_seeds, load_source
 
 SNAPSHOTS = {
     "snap_users": (history.snapshot_users, "slv_users"),
@@ -27,21 +27,15 @@ SNAPSHOTS = {
 }
 
 
-def snapshot_table(spark: SparkSession, path: str, kind: str, current: DataFrame, run_ts, staging_root: str | None = None) -> DataFrame:
+def snapshot_table(spark: SparkSession, path: str, kind: str, current: DataFrame, run_ts) -> DataFrame:
     """Apply one snapshot run to the history stored at ``path`` and return the new history.
 
-    The new history is materialised before it replaces the old one, because
-    Spark cannot overwrite a table it is reading.
+    History can't be rebuilt from the sources, so each run writes a version of its own and the earlier ones stay.
     """
     fn, _ = SNAPSHOTS[kind]
-    previous = sinks.read_table(spark, path) if sinks.table_exists(spark, path) else None
-    new_history = fn(previous, current, run_ts)
-    staging = None
-    if previous is not None:
-        new_history, staging = sinks.staged(new_history, staging_root)
-    new_history.write.mode("overwrite").parquet(path)
-    sinks.remove_staging(spark, staging)
-    return sinks.read_table(spark, path, new_history.schema)
+    stored = sinks.newest_version(spark, path)
+    new_history = fn(sinks.read_table(spark, stored) if stored else None, current, run_ts)
+    return sinks.read_table(spark, sinks.write_version(new_history, path), new_history.schema)
 
 
 def _aligned_target_schema(spark: SparkSession, path: str, columns: list[str]) -> T.StructType:
@@ -142,7 +136,7 @@ def _load_bronze(spark, root, store, run, as_of, full: bool, steps: list) -> dic
     """Load every bronze table; returns the stored tables (read once) for later steps."""
     out: dict[str, DataFrame] = {}
     for name, (src, ingest, contract, required) in SMALL_BRONZE.items():
-        df = ingest(load_source(spark, root, src), run)
+        df = ingest(load_declared(spark, root, src), run)
         if contract is not None:
             quality.enforce_contract(df, contract, required, name)
         sinks.write_table(df, f"{store}/{name}", *LAYOUT[name])
@@ -176,6 +170,24 @@ def _run_tests(spark: SparkSession, w: Warehouse, store: str, steps: list) -> Da
     return stored
 
 
+def _run_assertions(w: Warehouse, as_of, steps: list) -> list[str]:
+    """Count the rows that break each business assertion; returns the error-level ones that failed."""
+    errors = {
+        "check_mrr_non_negative": quality.check_mrr_non_negative(w.table("rpt_mrr")).count(),
+        "check_churn_rate_bounds": quality.check_churn_rate_bounds(w.table("rpt_churn")).count(),
+    }
+    future = quality.check_no_future_orders(w.table("fct_orders"), as_of).count()
+    steps.extend(("test", check, rows, "error" if rows else "pass") for check, rows in errors.items())
+    steps.append(("test", "check_no_future_orders", future, "warn" if future else "pass"))
+    return [check for check, rows in errors.items() if rows]
+
+
+def _fail_on_errors(report: DataFrame, failed: list[str]) -> None:
+    quality.assert_quality(report)
+    if failed:
+        raise quality.QualityFailure(f"error-level assertion(s) failed: {', '.join(failed)}")
+
+
 def full_build(
     spark: SparkSession,
     root: str,
@@ -192,6 +204,7 @@ def full_build(
     after every test has run.
     """
     ensure_utc(spark)
+    release_stale(spark, root)
     run = run or RunContext(run_id="full-build", run_ts=as_timestamp(as_of))
     store = store.rstrip("/")
     steps: list[tuple[str, str, int, str]] = []
@@ -202,19 +215,14 @@ def full_build(
     loaded = _load_bronze(spark, root, store, run, as_of, True, steps)
     w = Warehouse(spark, root, as_of, run, store=store, tables=loaded)
     for kind, (_, silver) in SNAPSHOTS.items():
-        hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts, store)
+        hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts)
         steps.append(("snapshot", kind, hist.count(), "applied"))
     for name in ("fct_orders", "fct_order_items", "fct_user_sessions", *REPORTS):
         steps.append(("model", name, w.table(name).count(), "built"))
     report = _run_tests(spark, w, store, steps)
-    for check, df in (
-        ("check_mrr_non_negative", quality.check_mrr_non_negative(w.table("rpt_mrr"))),
-        ("check_churn_rate_bounds", quality.check_churn_rate_bounds(w.table("rpt_churn"))),
-        ("check_no_future_orders", quality.check_no_future_orders(w.table("fct_orders"), as_of)),
-    ):
-        steps.append(("test", check, df.count(), "done"))
+    failed = _run_assertions(w, as_of, steps)
     if fail_on_error:
-        quality.assert_quality(report)
+        _fail_on_errors(report, failed)
     return _summary(spark, steps)
 
 
@@ -233,15 +241,19 @@ def daily_refresh(
     reports are rebuilt in full.  Rerunning with the same date is safe.
     """
     ensure_utc(spark)
+    release_stale(spark, root)
     run = run or RunContext(run_id=f"daily-{config.as_date(as_of).isoformat()}", run_ts=as_timestamp(as_of))
     store = store.rstrip("/")
     steps: list[tuple[str, str, int, str]] = []
     loaded = _load_bronze(spark, root, store, run, as_of, False, steps)
     w = Warehouse(spark, root, as_of, run, tables=loaded)
-    for kind, (_, silver) in SNAPSHOTS.items():
-        hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts, store)
-        steps.append(("snapshot", kind, hist.count(), "applied"))
-    merged = merge_recent_facts(spark, w, store, as_of, store)
+    try:
+        for kind, (_, silver) in SNAPSHOTS.items():
+            hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts)
+            steps.append(("snapshot", kind, hist.count(), "applied"))
+        merged = merge_recent_facts(spark, w, store, as_of, store)
+    finally:
+        w.release()  # a later run in this session must see the sources as they are then
     for name, df in merged.items():
         steps.append(("merge", name, df.count(), "merged"))
     # Reports read the merged facts, as stored, like every other consumer of the facts.
@@ -249,6 +261,7 @@ def daily_refresh(
     for name in REPORTS:
         steps.append(("model", name, stored.table(name).count(), "rebuilt"))
     report = _run_tests(spark, stored, store, steps)
+    failed = _run_assertions(stored, as_of, steps)
     if fail_on_error:
-        quality.assert_quality(report)
+        _fail_on_errors(report, failed)
     return _summary(spark, steps)

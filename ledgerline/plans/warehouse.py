@@ -169,23 +169,46 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-_SHARED_WAREHOUSES: dict[tuple, Warehouse] = {}
+_SHARED_WAREHOUSES: dict[tuple, tuple[tuple, Warehouse]] = {}
 _SHARED_LOCK = threading.Lock()
 
 
+def _source_state(spark: SparkSession, root: str) -> tuple:
+    """Length and modification time of every source under a root."""
+    jvm = spark.sparkContext._jvm
+    state = []
+    for name in (*schemas.SOURCES, *schemas.SEEDS):
+        path = jvm.org.apache.hadoop.fs.Path(source_path(root, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            state.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
+def release_stale(spark: SparkSession, root: str) -> tuple:
+    """Release this root's shared layers if its sources have changed since; returns the sources' state.
+
+    Spark answers any plan over the same paths from a persisted layer, so old layers must go before new plans run.
+    """
+    state = _source_state(spark, root)
+    with _SHARED_LOCK:
+        for key, (built_on, wh) in list(_SHARED_WAREHOUSES.items()):
+            if key[0] == spark.sparkContext.applicationId and key[2] == root.rstrip("/") and built_on != state:
+                del _SHARED_WAREHOUSES[key]
+                wh.release()
+    return state
+
+
 def shared_warehouse(spark: SparkSession, root: str, as_of: dt.date | dt.datetime = config.DEFAULT_AS_OF) -> Warehouse:
-    """The session's warehouse for a root and date, so jobs of one session reuse its layers."""
+    """The session's warehouse for a root and date, so jobs of one session reuse its layers while the sources stay the same."""
     key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"), str(as_of))
+    state = release_stale(spark, root)
     with _SHARED_LOCK:
-        wh = _SHARED_WAREHOUSES.get(key)
-        if wh is None:
-            wh = Warehouse(spark, root, as_of)
-            _SHARED_WAREHOUSES[key] = wh
-        return wh
+        return _SHARED_WAREHOUSES.setdefault(key, (state, Warehouse(spark, root, as_of)))[1]
 
 
 def release_shared(spark: SparkSession) -> None:
     """Forget (and unpersist) every shared warehouse of this session."""
     with _SHARED_LOCK:
         for key in [k for k in _SHARED_WAREHOUSES if k[0] == spark.sparkContext.applicationId]:
-            _SHARED_WAREHOUSES.pop(key).release()
+            _SHARED_WAREHOUSES.pop(key)[1].release()

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class RepeatedKey(ValueError):
+    """A merge batch names one key more than once."""
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write of a Parquet table at ``path`` has been committed; what a stopped first load leaves doesn't count."""
     jvm = spark.sparkContext._jvm
@@ -24,6 +28,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _version_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table's versions, newest first, whether or not their write was committed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted((f"{path}/{name}" for name in names if name.startswith("version=")), reverse=True)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a table written by ``write_version``; None before the first one.
+
+    A table that was written in place, without versions, is its own oldest version.
+    """
+    return next((folder for folder in [*_version_folders(spark, path), path] if table_exists(spark, folder)), None)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the table's next version and return its folder.
+
+    Earlier versions are never touched, so a stopped write leaves the last committed one in place.
+    """
+    folders = _version_folders(df.sparkSession, path)
+    number = int(folders[0].rpartition("=")[2]) + 1 if folders else 1
+    folder = f"{path}/version={number:08d}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table written by these writers.
 
@@ -129,26 +162,37 @@ def merge_upsert(
     of batch keys (a key may move to another date).  Each affected partition
     is rewritten as its old rows without the batch keys plus the batch rows
     that belong to it; a partition left with no rows is overwritten empty.
-    The batch must hold each key once.
+    A batch that holds a key more than once raises ``RepeatedKey`` before anything is written.
     """
-    batch = batch.select(*[F.col(c) for c in batch.columns])
+    batch, batch_staging = staged(batch, staging_root)
+    repeated = batch.groupBy(*key).count().filter("count > 1").limit(1).collect()
+    if repeated:
+        remove_staging(spark, batch_staging)
+        raise RepeatedKey(f"{path}: the batch holds a key more than once, such as {repeated[0]}")
     if not table_exists(spark, path):
         overwrite_partitions(batch, path, (partition_col,), cluster_by)
+        remove_staging(spark, batch_staging)
         return
     target = read_table(spark, path, batch.schema)
-    batch_keys = batch.select(*key).distinct()
-    old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
-    affected = old_parts.union(batch.select(partition_col)).distinct().withColumnRenamed(partition_col, "_part")
-    in_affected = target[partition_col].eqNullSafe(affected["_part"])
-    kept = target.join(affected, in_affected, "left_semi").join(batch_keys, key, "left_anti")
+    batch_keys = batch.select(*key)
+    # One narrow scan of keys and dates finds the affected partitions; as literals they prune the wide read.
+    old_parts = target.select(*key, partition_col).join(batch_keys, key, "left_semi").select(partition_col)
+    affected = {row[0] for row in old_parts.union(batch.select(partition_col)).distinct().collect()}
+    kept = in_partitions(target, partition_col, affected).join(batch_keys, key, "left_anti")
     new_state, staging = staged(kept.unionByName(batch), staging_root)
-    written = new_state.select(F.col(partition_col).alias("_written")).distinct()
-    emptied = affected.join(written, affected["_part"].eqNullSafe(written["_written"]), "left_anti")
-    empty_parts = [row[0] for row in emptied.collect()]
+    written = {row[0] for row in new_state.select(partition_col).distinct().collect()}
     overwrite_partitions(new_state, path, (partition_col,), cluster_by)
-    for value in empty_parts:
+    for value in affected - written:
         _overwrite_partition_empty(spark, path, batch.schema, partition_col, value)
     remove_staging(spark, staging)
+    remove_staging(spark, batch_staging)
+
+
+def in_partitions(df: DataFrame, partition_col: str, values: set) -> DataFrame:
+    """Rows of the given partitions (None is one); the literal values prune the scan to their folders."""
+    column = F.col(partition_col)
+    named = column.isin([v for v in values if v is not None])
+    return df.filter(named | column.isNull() if None in values else named)
 
 
 def _overwrite_partition_empty(spark: SparkSession, path: str, schema, partition_col: str, value) -> None:
@@ -159,19 +203,15 @@ def _overwrite_partition_empty(spark: SparkSession, path: str, schema, partition
     empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part_value}")
 
 
-def replace_by_key(
-    spark: SparkSession, path: str, batch: DataFrame, key: str, staging_root: str | None = None
-) -> None:
+def replace_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
     """Delete-then-insert by ``key``: every old row whose key occurs in the batch is replaced by the batch.
 
-    Idempotent: loading the same batch twice gives the same table.
+    The result is the table's next version and is returned, so a stopped load leaves the earlier rows in place.
+    Idempotent: loading the same batch twice gives the same rows.
     """
-    if not table_exists(spark, path):
-        batch.write.mode("overwrite").parquet(path)
-        return
-    target = read_table(spark, path, batch.schema)
-    keys = batch.select(key).distinct()
-    new_state, staging = staged(target.join(keys, key, "left_anti").unionByName(batch), staging_root)
-    new_state.write.mode("overwrite").parquet(path)
-    remove_staging(spark, staging)
-
+    stored = newest_version(spark, path)
+    new_state = batch
+    if stored:
+        target = read_table(spark, stored, batch.schema)
+        new_state = target.join(batch.select(key).distinct(), key, "left_anti").unionByName(batch)
+    return read_table(spark, write_version(new_state, path), batch.schema)

@@ -32,7 +32,7 @@ def _same_fields(actual, declared) -> bool:
 
 
 def load_seed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Load a small lookup (Parquet, or CSV with a header) and insist on its declared schema.
+    """Load a table (Parquet, or CSV with a header) and insist on its declared schema.
 
     Only the file footer (or header line) is read to compare the schema, so the
     check costs no scan of the data.
@@ -46,6 +46,11 @@ def load_seed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def load_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Scan one raw source after checking that its files hold exactly the declared columns and types."""
+    return load_seed(spark, source_path(root, name), schemas.SOURCES[name])
+
+
 def load_seeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Both lookups of a source root: the channel map and the churn thresholds."""
     channel_map = load_seed(spark, source_path(root, "traffic_source_map"), schemas.CHANNEL_MAP)

@@ -171,13 +171,13 @@ def test_snapshot_versions(spark, scratch_dir):
     path = f"{scratch_dir}/snap_case"
     base = [user(1, city="a"), user(2, age=20), user(3)]
     w1 = warehouse(spark, shop_users=base).table("slv_users")
-    refresh.snapshot_table(spark, path, "snap_users", w1, ts(2024, 1, 1), scratch_dir)
+    refresh.snapshot_table(spark, path, "snap_users", w1, ts(2024, 1, 1))
     changed = [user(1, city="b"), user(2, age=60)]  # city changes; only the age band changes; user 3 vanishes
     w2 = warehouse(spark, shop_users=changed).table("slv_users")
-    refresh.snapshot_table(spark, path, "snap_users", w2, ts(2024, 2, 1), scratch_dir)
+    refresh.snapshot_table(spark, path, "snap_users", w2, ts(2024, 2, 1))
     w3 = warehouse(spark, shop_users=changed + [user(3)]).table("slv_users")
-    refresh.snapshot_table(spark, path, "snap_users", w3, ts(2024, 3, 1), scratch_dir)
-    hist = refresh.snapshot_table(spark, path, "snap_users", w3, ts(2024, 3, 1), scratch_dir).collect()
+    refresh.snapshot_table(spark, path, "snap_users", w3, ts(2024, 3, 1))
+    hist = refresh.snapshot_table(spark, path, "snap_users", w3, ts(2024, 3, 1)).collect()
     versions = sorted((r.user_id, r.valid_from.month, r.valid_to.month if r.valid_to else None) for r in hist)
     assert versions == [(1, 1, 2), (1, 2, None), (2, 1, None), (3, 1, 2), (3, 3, None)]
     assert len({r.scd_id for r in hist}) == len(hist)
