@@ -107,6 +107,8 @@ def scan_licenses(
         .filter(F.arrays_overlap("shingles", known))
     )
     templates = banded(notice_table(docs.sparkSession, notices), "license", "notice").withColumnRenamed("shingles", "wanted")
+    # Broadcast: the notices are a mapping in the caller's memory, so they don't grow with the corpus, and no window moves.
+    templates = F.broadcast(templates)
     contained = F.size(F.array_intersect("wanted", "shingles")) / F.size(F.array_distinct("wanted"))
     return (
         banded(windows, "doc_id", "word").join(templates, ["reach", "band", "low"])
