@@ -112,12 +112,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     classes = materialize(
         sketches.filter("set_key is not null").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.any_value("bands").alias("bands"))
-        .select("set_key", "first.*", "bands")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("low_id"), F.any_value("bands").alias("bands"))
+        .select("set_key", "first.*", "low_id", "bands")  # a null id comes first in the struct, but is no smallest id
     ).withColumn("node", F.monotonically_increasing_id())  # stable: it numbers rows that are stored
     roots = connected_components(_links(docs, classes))
-    groups = classes.select("node", "set_key", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    groups = classes.select("node", "set_key", "low_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lowest = groups.groupBy("root").agg(F.min("low_id").alias("component_id"))
     groups = groups.join(lowest, "root").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(

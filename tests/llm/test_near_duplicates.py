@@ -68,6 +68,14 @@ def test_odd_rows(odd, documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
 
+def test_a_copy_without_id_leaves_its_group_together(documents):
+    text = prose(1, 200)
+    near = text.replace(text.split()[100], "changed", 1)
+    rows = [(None, text, "a"), (5, text, "a"), (3, text, "a"), (9, near, "a"), (8, prose(2, 80), "a"), (None, near, "a")]
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(documents(rows)).collect()}
+    assert got == {(None, 3, False), (5, 3, False), (3, 3, True), (9, 3, False), (8, 8, True)}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (301, 300), (300, 301)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
