@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,10 +17,11 @@ from ledgerline.llm.storage import text_batches
 
 WINDOW = 3  # lines whose lengths are summed
 
+# Elements that never hold readable text.
+SILENT_TAGS = frozenset("script style noscript template iframe svg canvas button select textarea head title".split())
+BORDER_TAGS = frozenset(("nav", "header", "footer"))
 # Elements whose content is not part of an article.
-ASIDE_TAGS = frozenset(
-    "nav header footer aside form script style noscript template iframe svg canvas button select textarea head title menu dialog".split()
-)
+ASIDE_TAGS = BORDER_TAGS | SILENT_TAGS | frozenset("aside form menu dialog".split())
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre "
@@ -26,104 +29,186 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN_TAGS = frozenset(("article", "main"))
-# Words in class, id or role that mark menus, sidebars and reader comments. They stand beside an article, not in it.
+# Elements that end when one of their kind starts, unless a new list or table holds it.
+SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+LISTS = frozenset("ul ol menu dl table".split())
+CONTAINERS = frozenset("body div html section td".split())
+# A class, id or role made of these words marks reader comments, which have texts and articles of their own.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+# Others mark menus and sidebars. They stand beside an article, not in it.
 BORDER_NAMES = frozenset(
-    "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer header menu nav navbar navigation sidebar".split()
+    "breadcrumb breadcrumbs complementary contentinfo footer header menu nav navbar navigation sidebar".split()
 )
-BORDER_TAGS = frozenset(("nav", "header", "footer"))
-# Words that mark notices, adverts and other inserts, which may interrupt an article.
+# These mark notices, adverts and other inserts, which may interrupt an article.
 INSERT_NAMES = frozenset(
-    "ad ads advert advertisement banner cookie cookies newsletter notice popup promo related search share sharing social sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert advertisement banner cookie cookies hidden newsletter notice popup promo related search share sharing social "
+    "sponsor sponsored subscribe".split()
 )
-HIDDEN = "hidden"
-NAME_PARTS = re.compile(r"[a-z0-9]+")
+MARKS = COMMENT_NAMES | BORDER_NAMES | INSERT_NAMES
+# Words that may stand beside them in a name: "site-footer" is a footer, but "has-sidebar" is no sidebar.
+QUALIFIERS = frozenset(
+    "area bar bottom box buttons consent container form global left links list main page posts primary right secondary section site "
+    "top widget wrapper".split()
+)
+NAME_PARTS = re.compile(r"[^\W_]+")
 
 
-class _Lines(HTMLParser):
-    """Collects a page's blocks as lines; menus and the like leave blank lines, so text on either side stands apart."""
+def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marking words of an element: of each class, id or role that has no other meaning, and whether it is hidden."""
+    found = {"hidden" for key, _ in attrs if key == "hidden"}
+    for name in " ".join(value for key, value in attrs if key in ("class", "id", "role") and value).lower().split():
+        words = set(NAME_PARTS.findall(name))
+        if words <= MARKS | QUALIFIERS:
+            found |= words & MARKS
+    return found
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.parts: list[str] = []
-        self.skipped: list[str] = []
-        self.main = 0
 
-    def end_line(self) -> None:
-        line = " ".join("".join(self.parts).split())
-        self.parts.clear()
-        if line:
-            self.lines.append((line, self.main > 0))
+class _Element:
+    """An element, with the articles in it and the lengths of its text: outside of links, and inside of an article."""
+
+    __slots__ = ("articles", "border", "chars", "gone", "link", "main", "main_chars", "marked", "parent", "tag")
+
+    def __init__(self, tag: str, parent: _Element | None, marks: set[str], comments: bool) -> None:
+        self.tag, self.parent = tag, parent
+        free = tag in ("html", "body", *MAIN_TAGS)
+        self.border = tag in BORDER_TAGS or not free and not marks.isdisjoint(BORDER_NAMES | COMMENT_NAMES)
+        self.marked = tag in ASIDE_TAGS or not free and bool(marks)
+        self.gone = tag in SILENT_TAGS or not comments and not free and not marks.isdisjoint(COMMENT_NAMES)
+        self.main, self.link, self.articles = tag in MAIN_TAGS, tag == "a", int(tag in MAIN_TAGS and not self.gone)
+        if parent:
+            self.gone, self.main, self.link = self.gone or parent.gone, self.main or parent.main, self.link or parent.link
+        self.chars = self.main_chars = 0
+
+    def left_out(self, page: _Element) -> bool:
+        """Whether a marked element is apart from the article, and not a wrapper around it or around most of the text."""
+        beside = self.border or self.tag == "aside"
+        wraps = self.articles > 0 and (not beside or 2 * self.main_chars > page.main_chars)
+        return self.marked and not wraps and (self.tag in BORDER_TAGS or 2 * self.chars <= page.chars)
+
+
+class _Line(NamedTuple):
+    text: str
+    holder: _Element
+    main: bool = False
+    linked: int = 0
+
+
+class _Page(HTMLParser):
+    """Collects a page's elements, and its text in pieces; a piece without text ends a line."""
+
+    def __init__(self, comments: bool) -> None:
+        super().__init__(convert_charrefs=True)
+        self.comments = comments
+        self.elements = [_Element("", None, set(), comments)]
+        self.open = self.elements[:]
+        self.count: Counter[str] = Counter()
+        self.pieces: list[tuple[_Element, str | None]] = []
+
+    def close_to(self, tags: Container[str], limits: Container[str] = ()) -> None:
+        """Close the innermost open element of these tags and all in it, unless one of ``limits`` stands between."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in tags:
+                self.count.subtract(e.tag for e in self.open[i:])
+                del self.open[i:]
+                return
+            if self.open[i].tag in limits:
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
+        block = tag in BLOCK_TAGS or tag in ASIDE_TAGS
+        if block and tag not in SILENT_TAGS:
+            for unclosed in ("head", "p"):
+                if self.count[unclosed]:
+                    self.close_to((unclosed,))
+        if tag in SIBLINGS:
+            self.close_to(SIBLINGS[tag], LISTS)
         if tag == "br":
-            self.parts.append(" ")
-        if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
-            self.end_line()
+            self.pieces.append((self.open[-1], " "))
         if tag in VOID_TAGS:
+            if block:
+                self.pieces.append((self.open[-1], None))
             return
-        names = self.names(attrs)
-        marked = tag not in ("html", "body", *MAIN_TAGS) and not names.isdisjoint(BORDER_NAMES | INSERT_NAMES | {HIDDEN})
-        if tag in ASIDE_TAGS or marked:
-            self.skipped.append(tag)
-            if not self.main and (tag in BORDER_TAGS or not names.isdisjoint(BORDER_NAMES)):
-                self.lines += [("", False)] * WINDOW
-        elif tag in MAIN_TAGS:
-            self.main += 1
-
-    @staticmethod
-    def names(attrs: list[tuple[str, str | None]]) -> set[str]:
-        """The words in an element's class, id and role, and whether it is hidden."""
-        words = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        return {*NAME_PARTS.findall(words.lower()), *(HIDDEN for key, _ in attrs if key == "hidden")}
+        element = _Element(tag, self.open[-1], _marks(attrs), self.comments)
+        self.elements.append(element)
+        self.open.append(element)
+        self.count[tag] += 1
+        if block or element.border:
+            self.pieces.append((element, None))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-            elif tag in MAIN_TAGS and self.main:
-                self.skipped.clear()
-            else:
-                return
-        if tag in BLOCK_TAGS:
-            self.end_line()
-        if tag in MAIN_TAGS and self.main:
-            self.main -= 1
+        if self.count[tag]:
+            self.close_to((tag,), () if tag in MAIN_TAGS else MAIN_TAGS)
+        if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
+            self.pieces.append((self.open[-1], None))
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.parts.append(data)
+        element = self.open[-1]
+        if not element.gone:
+            self.pieces.append((element, data))
+            size = len("".join(data.split()))
+            element.chars += 0 if element.link else size
+            element.main_chars += size if element.main else 0
+
+    def lines(self) -> list[_Line]:
+        """The page's blocks; menus and the like leave blank lines, so text on either side stands apart."""
+        page = self.elements[0]
+        for e in reversed(self.elements[1:]):
+            e.parent.chars += e.chars
+            e.parent.main_chars += e.main_chars
+            e.parent.articles += e.articles
+        for e in self.elements[1:]:
+            e.gone = e.gone or e.parent.gone or e.left_out(page)
+        lines: list[_Line] = []
+        parts: list[tuple[_Element, str]] = []
+        for element, data in [*self.pieces, (page, None)]:
+            if data is not None:
+                if not element.gone:
+                    parts.append((element, data))
+                continue
+            text = " ".join("".join(x for _, x in parts).split())
+            if text:
+                holder = next(e for e, x in parts if x.strip())
+                main = holder.main
+                while holder.parent and holder.tag not in BLOCK_TAGS:
+                    holder = holder.parent
+                if holder.parent and holder.tag not in CONTAINERS:
+                    holder = holder.parent
+                lines.append(_Line(text, holder, main, sum(len(x) for e, x in parts if e.link)))
+            parts.clear()
+            if element.gone and element.border and not element.main and not element.parent.gone:
+                lines += [_Line("", page)] * WINDOW
+        return lines
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by blank lines.
 
-    Markup goes first, and each block becomes a line. Text lengths are summed over a sliding window of three lines.
+    Markup goes first, and each block becomes a line. Menus, notices and the like are left out, but never an element
+    that wraps the article or most of the page's text. Text lengths are summed over a sliding window of three lines.
     A surge, where the sum rises from zero, opens a stretch of text and a dive, where it is back at zero, closes it;
     the blank lines that menus, sidebars and the like leave make the dives. The stretch with the most text is the
-    article. Where a page marks its article, lines outside of it have no length, and all stretches inside count.
+    article. Where a page marks its article, lines outside of it have no length, and all stretches inside count. Reader comments
+    count only on a page that has no other text.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
-    marked = any(inside for _, inside in lines)
-    lengths = [len(line) if inside or not marked else 0 for line, inside in lines]
+    return _main_text_of(html or "", comments=False) or _main_text_of(html or "", comments=True)
+
+
+def _main_text_of(html: str, comments: bool) -> str:
+    page = _Page(comments)
+    page.feed(html)
+    page.close()
+    lines = page.lines()
+    marked = any(line.main for line in lines)
+    lengths = [len(line.text) if line.main or not marked else 0 for line in lines]
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    stretches: list[list[int]] = []
+    stretches: list[list[_Line]] = []
     for i, total in enumerate(sums):
         if total and (i == 0 or not sums[i - 1]):
             stretches.append([])
-        if total:
-            stretches[-1].append(i)
-    kept = stretches if marked else sorted(stretches, key=lambda s: -sum(lengths[i] for i in s))[:1]
-    return "\n\n".join(lines[i][0] for stretch in kept for i in stretch if lengths[i])
+        if total and lengths[i]:
+            stretches[-1].append(lines[i])
+    kept = stretches if marked or not stretches else [max(stretches, key=lambda s: sum(len(x.text) for x in s))]
+    return "\n\n".join(line.text for stretch in kept for line in stretch)
 
 
 @F.pandas_udf(T.StringType())

@@ -112,6 +112,19 @@ def test_article_text(spark):
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "m"]
 
 
+@pytest.mark.parametrize("names", ["layout has-sidebar", "overflow-hidden", "with-comments", "sidebar", "notice"])
+def test_wrappers_around_the_text_are_kept(names):
+    assert main_text(f"<body><div class='{names}'><nav>Home</nav><article><p>One two</p></article></div></body>") == "One two"
+    assert main_text(f"<body><p>Site</p><div class='{names}'><nav>Home</nav><p>One two</p></div></body>").endswith("One two")
+
+
+def test_forms_and_unclosed_blocks_keep_the_text_around_them():
+    assert main_text("<form><h1>Title</h1><p>One two</p></form>") == "Title\n\nOne two"
+    assert main_text("<p class='notice'>Cookies<p>One two three<ul><li class='ad'>Buy<li>four</ul>") == "One two three\n\nfour"
+    teasers = "<aside><article>More</article></aside><div class='site-footer'>Us</div><ol class='comment-list'><li><article>First!</article></ol>"
+    assert main_text(f"<article>One two three four</article>{teasers}") == "One two three four"
+
+
 def test_sample_pages_keep_the_article_alone(spark):
     pages = extract_text(spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").filter("html is not null"))
     bare = F.regexp_extract("html", r"(?s)<article>(.*?)(</article>|$)", 1)
