@@ -66,7 +66,7 @@ def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
 class _Element:
     """An element, with the articles in it and the lengths of its text: outside of links, and inside of an article."""
 
-    __slots__ = ("articles", "border", "chars", "gone", "link", "main", "main_chars", "marked", "parent", "tag")
+    __slots__ = ("articles", "border", "chars", "gone", "link", "main", "main_chars", "marked", "parent", "share", "tag", "within")
 
     def __init__(self, tag: str, parent: _Element | None, marks: set[str], comments: bool) -> None:
         self.tag, self.parent = tag, parent
@@ -77,7 +77,8 @@ class _Element:
         self.main, self.link, self.articles = tag in MAIN_TAGS, tag == "a", int(tag in MAIN_TAGS and not self.gone)
         if parent:
             self.gone, self.main, self.link = self.gone or parent.gone, self.main or parent.main, self.link or parent.link
-        self.chars = self.main_chars = 0
+        self.chars = self.main_chars = self.share = 0
+        self.within = False
 
     def left_out(self, page: _Element) -> bool:
         """Whether a marked element is apart from the article, and not a wrapper around it or around most of the text."""
@@ -179,6 +180,25 @@ class _Page(HTMLParser):
                 lines += [_Line("", page)] * WINDOW
         return lines
 
+    def article(self, stretches: list[list[_Line]]) -> list[list[_Line]]:
+        """The longest stretch, and those that stand in the same element or are as dense with text outside of links."""
+
+        def density(stretch: list[_Line]) -> float:
+            return sum(len(x.text) - x.linked for x in stretch) / len(stretch)
+
+        longest = max(stretches, key=lambda s: sum(len(x.text) for x in s))
+        for x in longest:
+            x.holder.share += len(x.text)
+        for e in reversed(self.elements[1:]):
+            e.parent.share += e.share
+        around = [e for e in self.elements if 2 * e.share > self.elements[0].share][-1]
+        for e in self.elements:
+            e.within = e is around or e.parent is not None and e.parent.within
+        return [
+            s for s in stretches
+            if s is longest or any(x.holder.within for x in s) or 2 * density(s) >= density(longest) > 0
+        ]
+
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by blank lines.
@@ -187,7 +207,8 @@ def main_text(html: str | None) -> str:
     that wraps the article or most of the page's text. Text lengths are summed over a sliding window of three lines.
     A surge, where the sum rises from zero, opens a stretch of text and a dive, where it is back at zero, closes it;
     the blank lines that menus, sidebars and the like leave make the dives. The stretch with the most text is the
-    article. Where a page marks its article, lines outside of it have no length, and all stretches inside count. Reader comments
+    article, with those that share its parent element or its density of text: a menu may interrupt an article. Where
+    a page marks its article, lines outside of it have no length, and all stretches inside count. Reader comments
     count only on a page that has no other text.
     """
     return _main_text_of(html or "", comments=False) or _main_text_of(html or "", comments=True)
@@ -207,7 +228,7 @@ def _main_text_of(html: str, comments: bool) -> str:
             stretches.append([])
         if total and lengths[i]:
             stretches[-1].append(lines[i])
-    kept = stretches if marked or not stretches else [max(stretches, key=lambda s: sum(len(x.text) for x in s))]
+    kept = stretches if marked or not stretches else page.article(stretches)
     return "\n\n".join(line.text for stretch in kept for line in stretch)
 
 

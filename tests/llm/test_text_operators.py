@@ -125,6 +125,14 @@ def test_forms_and_unclosed_blocks_keep_the_text_around_them():
     assert main_text(f"<article>One two three four</article>{teasers}") == "One two three four"
 
 
+def test_menus_inside_an_article_do_not_cut_it():
+    start, end = prose(1, 12).replace("\n", " "), prose(2, 60).replace("\n", " ")
+    menu = "<div role='navigation'><a href='#a'>Part one</a></div>"
+    around = "<nav><a href='/'>Home</a></nav>%s<nav><a href='/'>Up</a></nav><div><a href='/x'>Another page</a></div>"
+    assert main_text(around % f"<div><p>{start}</p>{menu}<p>{end}</p></div>") == f"{start}\n\n{end}"
+    assert main_text(around % f"<div><p>{end}</p></div>{menu}<div><p>{end}</p></div>") == f"{end}\n\n{end}"
+
+
 def test_sample_pages_keep_the_article_alone(spark):
     pages = extract_text(spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").filter("html is not null"))
     bare = F.regexp_extract("html", r"(?s)<article>(.*?)(</article>|$)", 1)
