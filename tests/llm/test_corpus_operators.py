@@ -128,15 +128,31 @@ def test_repeated_passages_stay_once(documents, odd):
 
 def test_license_notices_are_found_wherever_they_stand(documents, odd):
     notices = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
-    rows = [(k * 100 + n, f"{prose(n, at)} {text.upper()} {prose(n + 1, 50)}", "a")
+    rows = [(k * 1000 + n, f"{prose(n, at)} {text.upper()} {prose(n + 1, 50)}", "a")
             for k, at in enumerate((1, 13, 64, 301)) for n, (_, text) in enumerate(notices)]
-    clean = [(1000 + i, prose(i, 200) + " The license of the public software version.", "a") for i in range(20)]
+    clean = [(10_000 + i, prose(i, 200) + " The license of the public software version.", "a") for i in range(20)]
     got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(documents(rows + clean)).collect()}
-    assert {(i, notices[i % 100][0]) for i, _, _ in rows} <= got
-    assert not any(i >= 1000 for i, _ in got)
+    assert {(i, notices[i % 1000][0]) for i, _, _ in rows} <= got
+    assert not any(i >= 10_000 for i, _ in got)
     assert license_scan.scan_licenses(odd).count() == 0
 
 
+def test_related_licenses_are_told_apart(documents):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        "GPL-2.0": header.format("General Public License", 2), "GPL-3.0": header.format("General Public License", 3),
+        "LGPL-2.1": header.format("Lesser General Public License", 2.1), "AGPL-3.0": header.format("Affero General Public License", 3),
+        "CC-BY-4.0": creative.format("Attribution 4.0"), "CC-BY-SA-4.0": creative.format("Attribution-ShareAlike 4.0"),
+        "CC-BY-NC-4.0": creative.format("Attribution-NonCommercial 4.0"), "ISC": "SPDX-License-Identifier: ISC",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    }
+    rows = [(i, f"{prose(i, 90)} {text} {prose(i + 50, 90)}", "a") for i, text in enumerate(texts.values())]
+    got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(documents(rows)).collect()}
+    assert got == set(enumerate(texts))
+
+
 def test_license_scan_finds_every_sample_line(spark):
     root = data_dir("sf0.01")
     lines = {text: name for name, texts in license_scan.NOTICES.items() for text in texts}
