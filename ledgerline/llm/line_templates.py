@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import materialize, stored
 
 DEPTH = 2  # leading tokens that choose a leaf, after the token count
+BEYOND = 2  # constant tokens that a template needs besides those
 MIN_DOCS = 10  # a template in as many documents is boilerplate
 BLANKS = " \t\x0b\x0c\r"
 
@@ -32,7 +33,7 @@ def drop_recurring_lines(
 
     A line's path in the tree is its token count and its first two tokens. In a leaf that enough documents
     reach, a token shared by half of the leaf's lines at its position is constant and any other position is a
-    variable field. Lines that agree with all constants, at least two thirds of their tokens, are one template;
+    variable field. Lines that agree with all constants, at least two thirds of their tokens and two besides the first two, are one template;
     every other line is a template of its own, up to its numbers. Votes are counted on the cluster, so the outcome
     does not depend on the order of lines, and a line found everywhere weighs no more than a row.
 
@@ -93,7 +94,7 @@ def _templates(lines: DataFrame, min_docs: int) -> DataFrame:
         .groupBy("leaf", "place").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
         .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("constants"))
     )
-    general = 3 * F.size("constants") >= 2 * F.size("tokens")
+    general = (F.size("constants") >= DEPTH + BEYOND) & (3 * F.size("constants") >= 2 * F.size("tokens"))
     agrees = F.forall(F.map_entries("constants"), lambda c: F.get("tokens", c["key"]) == c["value"])
     template = F.when(general & agrees, 0).otherwise(F.col("line_key"))
     found = known.join(constants, "leaf").select("leaf", "line_key", "n", template.alias("template"))

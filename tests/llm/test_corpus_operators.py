@@ -105,6 +105,11 @@ def test_recurring_lines_and_templates_go(documents, odd):
     assert drop_recurring_lines(documents([])).count() == 0
 
 
+def test_short_lines_match_only_as_a_whole(documents):
+    rows = [(i, f"* Add {word}\nx = {word} ;\nx = {word}", "a") for i, word in enumerate(VOCABULARY[:30])]
+    assert {r.n_dropped for r in drop_recurring_lines(documents(rows)).collect()} == {0}
+
+
 def test_a_template_repeated_inside_one_document_stays(documents):
     items = "\n".join(f"pack the {word} crate before the evening train leaves" for word in VOCABULARY[:20])
     docs = documents([(1, items, "a"), (2, f"pack the {VOCABULARY[30]} crate before the evening train leaves", "a")])
