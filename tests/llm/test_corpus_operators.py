@@ -110,6 +110,16 @@ def test_short_lines_match_only_as_a_whole(documents):
     assert {r.n_dropped for r in drop_recurring_lines(documents(rows)).collect()} == {0}
 
 
+def test_templates_that_start_alike_are_told_apart(documents):
+    def line(i):
+        word, others = VOCABULARY[i], prose(i, 5).replace("\n", " ").lower()
+        return (f"Read more about {word} on our site", f"Read more stories from {word} this week", f"Read more {others}")[min(i % 5, 2)]
+
+    docs = documents([(i, f"{prose(i, 30)}\n{line(i)}", "a") for i in range(80)])
+    got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: int(i % 5 < 2 and i > 1) for i in range(80)}
+
+
 def test_a_template_repeated_inside_one_document_stays(documents):
     items = "\n".join(f"pack the {word} crate before the evening train leaves" for word in VOCABULARY[:20])
     docs = documents([(1, items, "a"), (2, f"pack the {VOCABULARY[30]} crate before the evening train leaves", "a")])
