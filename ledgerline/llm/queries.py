@@ -13,6 +13,7 @@ from ledgerline.llm import (
     line_templates,
     mixing,
     near_duplicates,
+    piece_ids,
     quality_rules,
     repeated_spans,
     sharding,
@@ -88,3 +89,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_text.extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def text_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text they decode to."""
+    docs = piece_ids.decode_ids(piece_ids.encode_texts(read_table(spark, root, "documents").select("doc_id", "text")))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
