@@ -102,3 +102,21 @@ def snapshot_products(history: DataFrame | None, products: DataFrame, run_ts) ->
 def scd2_current(history: DataFrame) -> DataFrame:
     """The open version of every key."""
     return history.filter(F.col("valid_to").isNull())
+
+
+def version_at(rows: DataFrame, history: DataFrame, key: str, at: str, columns: dict[str, str]) -> DataFrame:
+    """Add to each row what its key's version said at the row's time ``at``.
+
+    ``columns`` maps columns of the history to the names they get.  A version holds from ``valid_from`` up to, not
+    including, ``valid_to``.  Where none holds, or key or time is null, the new columns are null and the row stays.
+
+    The history is folded to one row per key first, so the join never repeats a row, and the rows of a busy key can be
+    divided among tasks.  Of versions that overlap, the one that began last counts.
+    """
+    version = F.struct("valid_from", "valid_to", *[F.col(c).alias(f"_{c}") for c in columns if c != "valid_from"])
+    folded = history.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.array_sort(F.collect_list(version)).alias("_versions"))
+    time = F.col(at)
+    holds = F.filter("_versions", lambda v: (v["valid_from"] <= time) & (v["valid_to"].isNull() | (time < v["valid_to"])))
+    found = rows.join(folded, rows[key] == folded["_key"], "left").withColumn("_version", F.try_element_at(holds, F.lit(-1)))
+    named = [F.col("_version")["valid_from" if c == "valid_from" else f"_{c}"].alias(name) for c, name in columns.items()]
+    return found.select(*rows.columns, *named)

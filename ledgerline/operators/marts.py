@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.config import as_date
+from ledgerline.operators.history import version_at
 from ledgerline.functions import (
     exact_avg,
     exact_sum,
@@ -105,11 +106,12 @@ def dim_users(
     as_of: dt.date | dt.datetime = config.DEFAULT_AS_OF,
     min_orders_for_subscriber: int = config.MIN_ORDERS_FOR_SUBSCRIBER,
     churn_inactivity_days: int = config.CHURN_INACTIVITY_DAYS,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Current user dimension with lifetime figures, subscriber flag, status and value segment.
 
     ``users`` are current profiles (cleaned users or the open snapshot versions),
-    ``orders`` cleaned orders and ``items`` enriched order lines.
+    ``orders`` cleaned orders and ``items`` enriched order lines.  The columns ``also`` of the profiles come last.
     """
     o = user_order_stats(orders)
     r = user_revenue_stats(items)
@@ -148,6 +150,7 @@ def dim_users(
             F.coalesce(F.col("_avg_price"), F.lit(0.0)).alias("avg_order_item_price"),
             (total_orders >= min_orders_for_subscriber).alias("is_subscriber"),
             _segment(revenue).alias("customer_segment"),
+            *also,
         )
         .withColumn("subscriber_status", status)
         .select(
@@ -155,7 +158,7 @@ def dim_users(
             "acquisition_channel", "age_band", "cohort_month", "registered_at", "total_orders",
             "completed_orders", "first_order_at", "last_order_at", "first_order_month", "last_order_month",
             "days_since_last_order", "lifetime_revenue", "lifetime_gross_margin", "avg_order_item_price",
-            "is_subscriber", "subscriber_status", "customer_segment",
+            "is_subscriber", "subscriber_status", "customer_segment", *also,
         )
     )
 
@@ -260,12 +263,13 @@ ORDER_ITEM_FACT_LINE_COLUMNS = (
 def dedupe_latest(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """The newest row per key by ``order_cols`` (descending, nulls lose), as an aggregation.
 
+    Of rows that tie, the same one is taken in every run: the one whose values hash highest.
     ``max_by`` over a struct combines partially before the shuffle, so a key
     delivered many times costs no more than one row per map task.
     """
     payload = [c for c in df.columns if c not in keys]
     newest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload), F.struct(*order_cols)).alias("_row")
+        F.max_by(F.struct(*payload), F.struct(*order_cols, F.xxhash64(*payload))).alias("_row")
     )
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
@@ -306,6 +310,16 @@ def fct_order_items(items: DataFrame, users_dim: DataFrame, products_dim: DataFr
     )
 
 
+def lines_at_purchase(lines: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Order lines with the category and list price that their product had when the line was bought.
+
+    ``lines`` is the line fact.  A line stays, with nulls, if the catalogue had no such product then or its time is unknown.
+    """
+    said = {"category": "category_at_purchase", "retail_price": "list_price_at_purchase", "valid_from": "version_from"}
+    sold = lines.select("order_item_id", "product_id", "created_at", "sale_price")
+    return version_at(sold, product_history, "product_id", "created_at", said)
+
+
 SESSION_COLUMNS = (
     "session_sk", "session_id", "user_id", "session_start", "session_end", "session_date",
     "session_duration_sec", "num_events", "acquisition_channel", "browser", "city", "state",

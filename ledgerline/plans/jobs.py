@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import config, schemas
 from ledgerline.config import RunContext
-from ledgerline.operators import insights, quality, runlog
+from ledgerline.operators import insights, quality, runlog, stock
 from ledgerline.plans import refresh
 from ledgerline.plans.warehouse import LAYOUT, Warehouse, shared_warehouse
 from ledgerline.session import ensure_utc, warehouse_store
@@ -379,6 +379,11 @@ def monthly_unique_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     return insights.monthly_unique_visitors_approx(_wh(spark, root).source("web_events"))
 
 
+def monthly_stock_position(spark: SparkSession, root: str) -> DataFrame:
+    """Stock on hand at each month's end per distribution centre and category, with its cost."""
+    return stock.monthly_stock_position(_wh(spark, root).source("inventory_items"))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -451,6 +456,13 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, root, "run_summary", df)
 
 
+def run_capture_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, steps and logged jobs that the telemetry or the warehouse's job log lacks or reports differently."""
+    ensure_utc(spark)
+    runs, log = load_source(spark, root, "run_invocations"), load_source(spark, root, "warehouse_jobs")
+    return runlog.capture_gaps(runs, _steps(spark, root), log)
+
+
 def run_totals_validation(spark: SparkSession, root: str) -> DataFrame:
     """Tie-out of the latest run (``runlog.assert_run_totals`` fails a job on it)."""
     runs = load_source(spark, root, "run_invocations")
@@ -463,10 +475,10 @@ def run_totals_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_full_build(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every layer of this root into its warehouse folder; one row per step."""
-    return refresh.full_build(spark, root, f"{root_store(spark, root)}/full_build")
+    """Rebuild every layer of this root into its warehouse folder; one row per step, failed tests among them."""
+    return refresh.full_build(spark, root, f"{root_store(spark, root)}/full_build", fail_on_error=False)
 
 
 def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The daily run for the default analysis date against this root's refreshed warehouse."""
-    return refresh.daily_refresh(spark, root, f"{root_store(spark, root)}/daily", config.DEFAULT_AS_OF)
+    """The daily run for the default analysis date against this root's refreshed warehouse; failed tests are among its rows."""
+    return refresh.daily_refresh(spark, root, f"{root_store(spark, root)}/daily", config.DEFAULT_AS_OF, fail_on_error=False)

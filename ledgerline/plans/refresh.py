@@ -8,6 +8,8 @@ part-way is made good by running it again with the same date and run id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from ledgerline import config, schemas
 from ledgerline.config import RunContext, as_timestamp
 from ledgerline.operators import clean, history, marts, quality
 from ledgerline.plans.warehouse import LAYOUT, Warehouse, release_stale
-from ledgerline.session import ensure_utc
+from ledgerline.session import ensure_utc, run_together
 from ledgerline.sources import bronze, sinks
 from ledgerline.sources.tables import load_declared, load_seeds, load_source
 
@@ -39,12 +41,10 @@ def snapshot_table(spark: SparkSession, path: str, kind: str, current: DataFrame
 
 
 def _aligned_target_schema(spark: SparkSession, path: str, columns: list[str]) -> T.StructType:
-    target = sinks.read_table(spark, path)
-    missing = [c for c in columns if c not in target.columns]
-    extra = [c for c in target.columns if c not in columns]
-    if missing or extra:
-        return target.schema
-    return target.select(*columns).schema
+    target = sinks.stored_schema(spark, path)
+    if set(target.names) != set(columns):
+        return target
+    return T.StructType([target[c] for c in columns])
 
 
 def merge_fact(spark: SparkSession, path: str, name: str, batch: DataFrame, key: list[str], staging_root: str | None = None) -> DataFrame:
@@ -61,14 +61,17 @@ def _since(w: Warehouse, source: str, cutoff: dt.date) -> DataFrame:
     return w.source(source).filter(F.col("created_at") >= F.lit(as_timestamp(cutoff)))
 
 
-def orders_batch(w: Warehouse, cutoff: dt.date) -> DataFrame:
-    """Order facts of orders dated on or after ``cutoff``; their line totals cover all their lines.
+def orders_batch(w: Warehouse, cutoff: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Order facts of orders dated from ``cutoff`` (to ``last``); their line totals cover all their lines.
 
     Only recent orders are cleaned, and only their lines are enriched (a
     semi join on the recent order ids), so the batch costs the lookback
     window, not the whole history.  User context comes from the full dimension.
     """
-    orders = clean.clean_orders(_since(w, "shop_orders", cutoff))
+    recent = _since(w, "shop_orders", cutoff)
+    if last is not None:
+        recent = recent.filter(F.col("created_at") < F.lit(as_timestamp(last + dt.timedelta(days=1))))
+    orders = clean.clean_orders(recent)
     lines = w.source("order_items").join(orders.select("order_id"), "order_id", "left_semi")
     items = clean.enrich_order_items(lines, w.source("products"), w.source("inventory_items"))
     return marts.fct_orders(orders, items, w.table("dim_users"))
@@ -96,15 +99,34 @@ FACT_BATCHES = {
 def merge_recent_facts(spark: SparkSession, w: Warehouse, store: str, as_of, staging_root: str | None = None) -> dict[str, DataFrame]:
     """Merge the lookback window of every fact into the stored facts (full build where a table is absent)."""
     cutoff = bronze.lookback_cutoff(as_of)
-    out = {}
-    for name, (batch_fn, key) in FACT_BATCHES.items():
+
+    def merged(name: str) -> DataFrame:
+        batch_fn, key = FACT_BATCHES[name]
         path = f"{store}/{name}"
         if sinks.table_exists(spark, path):
-            out[name] = merge_fact(spark, path, name, batch_fn(w, cutoff), key, staging_root)
-        else:
-            sinks.write_table(w.table(name), path, *LAYOUT[name])
-            out[name] = sinks.read_table(spark, path, w.table(name).schema)
-    return out
+            return merge_fact(spark, path, name, batch_fn(w, cutoff), key, staging_root)
+        sinks.write_table(w.table(name), path, *LAYOUT[name])
+        return sinks.read_table(spark, path, w.table(name).schema)
+
+    return run_together({name: partial(merged, name) for name in FACT_BATCHES})
+
+
+def backfill_orders(w: Warehouse, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rebuild the stored order fact for the dates ``first`` to ``last``, both included, after sources were corrected.
+
+    Those dates then hold what a full build over the warehouse's sources gives, so orders that vanished are gone, and a
+    date without orders is empty.  All other dates keep their stored rows.  A stop loses no date, and running it again
+    changes nothing.  An order that a correction moves out of or into the range needs both of its dates in the range.
+    """
+    partition, cluster = LAYOUT["fct_orders"]
+    day = partition[0]
+    sinks.finish_change(w.spark, path, day, cluster)
+    rows = orders_batch(w, first, last)
+    quality.assert_same_schema(rows, _aligned_target_schema(w.spark, path, rows.columns), "fct_orders")
+    stored = sinks.read_table(w.spark, path, rows.schema)
+    dates = {r[0] for r in stored.filter(F.col(day).between(first, last)).select(day).distinct().collect()}
+    sinks.replace_partitions(rows, path, day, dates, cluster)
+    return sinks.read_table(w.spark, path, rows.schema)
 
 
 def _summary(spark: SparkSession, rows: list[tuple[str, str, int, str]]) -> DataFrame:
@@ -132,28 +154,43 @@ REPORTS = (
 )
 
 
-def _load_bronze(spark, root, store, run, as_of, full: bool, steps: list) -> dict[str, DataFrame]:
-    """Load every bronze table; returns the stored tables (read once) for later steps."""
-    out: dict[str, DataFrame] = {}
-    for name, (src, ingest, contract, required) in SMALL_BRONZE.items():
-        df = ingest(load_declared(spark, root, src), run)
+def _declared_source(spark: SparkSession, root: str) -> Callable[[str], DataFrame]:
+    """The root's sources by name; those reloaded in full must have exactly their declared columns."""
+    checked = {src for src, *_ in SMALL_BRONZE.values()}
+    return lambda name: (load_declared if name in checked else load_source)(spark, root, name)
+
+
+def load_bronze(
+    spark: SparkSession, source: Callable[[str], DataFrame], store: str, run: RunContext, as_of, full: bool, steps: list,
+    tables: tuple[str, ...] = (*SMALL_BRONZE, *bronze.INCREMENTAL_TABLES),
+) -> dict[str, DataFrame]:
+    """Load bronze tables from the sources by name; returns the stored tables (read once) for later steps."""
+
+    def replaced(name: str) -> tuple[DataFrame, str]:
+        src, ingest, contract, required = SMALL_BRONZE[name]
+        df = ingest(source(src), run)
         if contract is not None:
             quality.enforce_contract(df, contract, required, name)
         sinks.write_table(df, f"{store}/{name}", *LAYOUT[name])
-        out[name] = sinks.read_table(spark, f"{store}/{name}", df.schema)
-        steps.append(("bronze", name, out[name].count(), "replaced"))
-    for name, (src, ingest, ts_col, date_col) in bronze.INCREMENTAL_TABLES.items():
-        path = f"{store}/{name}"
-        raw = load_source(spark, root, src)
+        return sinks.read_table(spark, f"{store}/{name}", df.schema), "replaced"
+
+    def reloaded(name: str) -> tuple[DataFrame, str]:
+        src, ingest, ts_col, date_col = bronze.INCREMENTAL_TABLES[name]
+        path, raw, status = f"{store}/{name}", source(src), "full load"
         if full or not sinks.table_exists(spark, path):
             sinks.write_table(ingest(raw, run), path, (date_col,), LAYOUT[name][1])
-            status = "full load"
         else:
             sinks.overwrite_partitions(ingest(bronze.lookback_filter(raw, ts_col, as_of), run), path, (date_col,), LAYOUT[name][1])
             status = "partitions reloaded"
-        out[name] = sinks.read_table(spark, path, ingest(raw, run).schema)
-        steps.append(("bronze", name, out[name].count(), status))
-    return out
+        return sinks.read_table(spark, path, ingest(raw, run).schema), status
+
+    def load(name: str) -> tuple[DataFrame, str, int]:
+        df, status = (replaced if name in SMALL_BRONZE else reloaded)(name)
+        return df, status, df.count()
+
+    loaded = run_together({name: partial(load, name) for name in tables})
+    steps.extend(("bronze", name, rows, status) for name, (_, status, rows) in loaded.items())
+    return {name: df for name, (df, _, _) in loaded.items()}
 
 
 def _run_tests(spark: SparkSession, w: Warehouse, store: str, steps: list) -> DataFrame:
@@ -194,14 +231,14 @@ def full_build(
     store: str,
     as_of: dt.date | dt.datetime = config.DEFAULT_AS_OF,
     run: RunContext | None = None,
-    fail_on_error: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
     """Rebuild every layer from the raw sources into ``store`` and run all tests.
 
     Order: lookups, bronze loads, history snapshots, dimensions, facts,
     reports, then the declared tests and business assertions.  Returns one
-    row per step.  With ``fail_on_error`` an error-level test failure raises
-    after every test has run.
+    row per step.  An error-level test failure raises after every test has run
+    and the report is stored, unless ``fail_on_error`` is false.
     """
     ensure_utc(spark)
     release_stale(spark, root)
@@ -212,7 +249,7 @@ def full_build(
     for name, df in (("traffic_source_map", channel_map), ("churn_thresholds", thresholds)):
         sinks.write_table(df, f"{store}/{name}")
         steps.append(("seed", name, sinks.read_table(spark, f"{store}/{name}").count(), "loaded"))
-    loaded = _load_bronze(spark, root, store, run, as_of, True, steps)
+    loaded = load_bronze(spark, _declared_source(spark, root), store, run, as_of, True, steps)
     w = Warehouse(spark, root, as_of, run, store=store, tables=loaded)
     for kind, (_, silver) in SNAPSHOTS.items():
         hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts)
@@ -226,38 +263,52 @@ def full_build(
     return _summary(spark, steps)
 
 
+def refresh_tables(
+    spark: SparkSession, root: str, store: str, as_of: dt.date | dt.datetime, run: RunContext, steps: list | None = None
+) -> dict[str, DataFrame]:
+    """Bring the stored bronze tables, histories and facts up to ``as_of``; returns bronze and facts as stored.
+
+    May stop anywhere and be run again: dates are reloaded from the source, a half-written merge is finished first, and
+    a history gets its next version only once that is complete.
+    """
+    steps = [] if steps is None else steps
+    loaded = load_bronze(spark, _declared_source(spark, root), store, run, as_of, False, steps)
+    w = Warehouse(spark, root, as_of, run, tables=loaded)
+    try:
+        for kind, (_, silver) in SNAPSHOTS.items():
+            hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts)
+            steps.append(("snapshot", kind, hist.count(), "applied"))
+        merged = merge_recent_facts(spark, w, store, as_of, store)
+    finally:
+        w.release()  # a later run in this session must see the sources as they are then
+    for name, df in merged.items():
+        steps.append(("merge", name, df.count(), "merged"))
+    return {**loaded, **merged}
+
+
 def daily_refresh(
     spark: SparkSession,
     root: str,
     store: str,
     as_of: dt.date | dt.datetime,
     run: RunContext | None = None,
-    fail_on_error: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
     """The scheduled run for ``as_of``: incremental loads and merges, snapshots, reports and tests.
 
     Bronze day tables reload their lookback partitions, facts merge their
     lookback window, snapshots take today's state, and dimensions and
-    reports are rebuilt in full.  Rerunning with the same date is safe.
+    reports are rebuilt in full.  Rerunning with the same date is safe.  Failed
+    tests end the run as in ``full_build``.
     """
     ensure_utc(spark)
     release_stale(spark, root)
     run = run or RunContext(run_id=f"daily-{config.as_date(as_of).isoformat()}", run_ts=as_timestamp(as_of))
     store = store.rstrip("/")
     steps: list[tuple[str, str, int, str]] = []
-    loaded = _load_bronze(spark, root, store, run, as_of, False, steps)
-    w = Warehouse(spark, root, as_of, run, tables=loaded)
-    try:
-        for kind, (_, silver) in SNAPSHOTS.items():
-            hist = snapshot_table(spark, f"{store}/{kind}", kind, w.table(silver), run.run_ts)
-            steps.append(("snapshot", kind, hist.count(), "applied"))
-        merged = merge_recent_facts(spark, w, store, as_of, store)
-    finally:
-        w.release()  # a later run in this session must see the sources as they are then
-    for name, df in merged.items():
-        steps.append(("merge", name, df.count(), "merged"))
+    tables = refresh_tables(spark, root, store, as_of, run, steps)
     # Reports read the merged facts, as stored, like every other consumer of the facts.
-    stored = Warehouse(spark, root, as_of, run, store=store, tables={**loaded, **merged})
+    stored = Warehouse(spark, root, as_of, run, store=store, tables=tables)
     for name in REPORTS:
         steps.append(("model", name, stored.table(name).count(), "rebuilt"))
     report = _run_tests(spark, stored, store, steps)

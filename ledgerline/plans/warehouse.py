@@ -74,12 +74,16 @@ class Warehouse:
         self.store = store.rstrip("/") if store else None
         self._sources = dict(sources or {})
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self._reads: dict[str, set[str]] = {}
+        self._building: list[set[str]] = []
         self._lock = threading.RLock()
 
     # ---- inputs -----------------------------------------------------------
     def source(self, name: str) -> DataFrame:
         """A raw source or lookup of this root (or an override given at construction)."""
         with self._lock:
+            if self._building:
+                self._building[-1].add(name)
             if name not in self._sources:
                 if name in schemas.SEEDS:
                     self._sources[name] = load_seed(self.spark, source_path(self.root, name), schemas.SEEDS[name])
@@ -92,12 +96,23 @@ class Warehouse:
         """One layer by name, built (and for shared layers, materialised) on first use."""
         with self._lock:
             if name not in self._tables:
-                df = BUILDERS[name](self)
+                self._building.append(set())
+                try:
+                    df = BUILDERS[name](self)
+                finally:
+                    self._reads[name] = self._building.pop()
                 if name in SHARED or (self.store and name in LAYOUT):
                     df = self._materialise(name, df)
                 self._tables[name] = df
+            if self._building:
+                self._building[-1] |= self._reads.get(name, set())
             return self._tables[name]
 
+    def sources_of(self, name: str) -> set[str]:
+        """The raw sources and lookups that a layer reads, directly or through other layers."""
+        self.table(name)
+        return set(self._reads.get(name, ()))
+
     def _materialise(self, name: str, df: DataFrame) -> DataFrame:
         if self.store:
             path = f"{self.store}/{name}"

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Every date and month in the warehouse is a UTC calendar date.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,3 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def warehouse_store(spark: SparkSession) -> str:
     """Folder for the tables the jobs publish: ``ledgerline`` under the session's SQL warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerline"
+
+
+def run_together(tasks: dict[str, Callable[[], Result]], at_once: int = 8) -> dict[str, Result]:
+    """Run independent jobs at the same time, so that one's file commits don't keep the cluster idle.
+
+    All of them run to their end; then the first error, in the given order, is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: task.result() for name, task in running.items()}

@@ -135,3 +135,20 @@ INCREMENTAL_TABLES = {
     "brz_events": ("web_events", ingest_events, "created_at", "event_date"),
     "brz_inventory_items": ("inventory_items", ingest_inventory_items, "created_at", "created_date"),
 }
+
+AUDIT_COLUMNS = ("_loaded_at", "_run_id", "_source_model")
+# Names that bronze tables give to columns of their source.
+RENAMED = {
+    "brz_users": {"user_id": "id"},
+    "brz_products": {"product_id": "id", "product_name": "name"},
+    "brz_distribution_centers": {"distribution_center_id": "id", "distribution_center_name": "name"},
+    "brz_order_items": {"order_item_id": "id"},
+    "brz_events": {"event_id": "id"},
+    "brz_inventory_items": {"inventory_item_id": "id"},
+}
+
+
+def as_source(stored: DataFrame, table: str) -> DataFrame:
+    """A stored bronze table under its source's column names, so that the cleaning steps read it like the source."""
+    date_col = INCREMENTAL_TABLES[table][3] if table in INCREMENTAL_TABLES else None
+    return stored.drop(*AUDIT_COLUMNS, *([date_col] if date_col else [])).withColumnsRenamed(RENAMED.get(table, {}))

@@ -1,11 +1,12 @@
 """Table writers: full replace, partition overwrite, keyed upsert and run-keyed replace.
 
 Plain Parquet has no MERGE or DELETE, and Spark refuses to overwrite a path it
-is reading.  Writers that must combine a table with a batch therefore compute
-the new state of the affected partitions, cut its lineage to the target
-(a reliable ``checkpoint()``), and then overwrite only those partitions with
-``partitionOverwriteMode=dynamic``.  They assume a single writer per table
-and are not atomic across partitions.
+is reading.  Writers that must combine a table with a batch therefore write
+the new state of the affected partitions beside the table first, and then
+overwrite only those partitions with ``partitionOverwriteMode=dynamic``.  If
+they stop in between, the next writer finishes the replacement from there.
+They assume a single writer per table; readers can see some partitions
+replaced before others.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Replacements under way, inside the table's folder: Spark doesn't read names that begin with an underscore.
+CHANGES = "_changes"
 
 
 class RepeatedKey(ValueError):
@@ -45,15 +50,15 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in [*_version_folders(spark, path), path] if table_exists(spark, folder)), None)
 
 
-def write_version(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the table's next version and return its folder.
+def write_version(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the table's next version, sorted on the given columns over all files, and return its folder.
 
     Earlier versions are never touched, so a stopped write leaves the last committed one in place.
     """
     folders = _version_folders(df.sparkSession, path)
     number = int(folders[0].rpartition("=")[2]) + 1 if folders else 1
     folder = f"{path}/version={number:08d}"
-    df.write.mode("errorifexists").parquet(folder)
+    _layout(df, cluster_by, ()).write.mode("errorifexists").parquet(folder)
     return folder
 
 
@@ -68,6 +73,17 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A stored table's columns and types, read from one of its partitions instead of listing them all."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatusIterator(root)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if "=" in name and not name.endswith("=__HIVE_DEFAULT_PARTITION__"):
+            return spark.read.option("basePath", path).parquet(f"{path}/{name}").schema
+    return spark.read.parquet(path).schema
+
+
 def _layout(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[str, ...]) -> DataFrame:
     """Range-partition on partition then cluster keys and sort within tasks.
 
@@ -173,21 +189,64 @@ def merge_upsert(
         overwrite_partitions(batch, path, (partition_col,), cluster_by)
         remove_staging(spark, batch_staging)
         return
+    finish_change(spark, path, partition_col, cluster_by)
     target = read_table(spark, path, batch.schema)
     batch_keys = batch.select(*key)
     # One narrow scan of keys and dates finds the affected partitions; as literals they prune the wide read.
     old_parts = target.select(*key, partition_col).join(batch_keys, key, "left_semi").select(partition_col)
     affected = {row[0] for row in old_parts.union(batch.select(partition_col)).distinct().collect()}
     kept = in_partitions(target, partition_col, affected).join(batch_keys, key, "left_anti")
-    new_state, staging = staged(kept.unionByName(batch), staging_root)
-    written = {row[0] for row in new_state.select(partition_col).distinct().collect()}
-    overwrite_partitions(new_state, path, (partition_col,), cluster_by)
-    for value in affected - written:
-        _overwrite_partition_empty(spark, path, batch.schema, partition_col, value)
-    remove_staging(spark, staging)
+    replace_partitions(kept.unionByName(batch), path, partition_col, affected, cluster_by)
     remove_staging(spark, batch_staging)
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, partition_col: str, values: set, cluster_by: tuple[str, ...] = ()
+) -> None:
+    """Replace the partitions ``values`` of a stored table by ``rows``; those without a row become empty.
+
+    ``rows`` may read the table itself.  They are written beside it before any partition is touched, then the list of
+    partitions commits the change.  A stop before that leaves the table as it was; after it, ``finish_change`` or the
+    next writer completes the replacement, so no stored date is lost.
+    """
+    spark = rows.sparkSession
+    change = f"{path}/{CHANGES}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{change}/rows")
+    column = T.StructType([T.StructField(partition_col, rows.schema[partition_col].dataType)])
+    spark.createDataFrame([(v,) for v in values], column).coalesce(1).write.parquet(f"{change}/partitions")
+    apply_change(spark, path, change, partition_col, cluster_by)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(change)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def apply_change(spark: SparkSession, path: str, change: str, partition_col: str, cluster_by: tuple[str, ...] = ()) -> None:
+    """Overwrite the table's partitions with those of one committed change, and mark it as done; may be repeated."""
+    rows = spark.read.parquet(f"{change}/rows")
+    written = {row[0] for row in rows.select(partition_col).distinct().collect()}
+    if written:
+        overwrite_partitions(rows, path, (partition_col,), cluster_by)
+    for row in spark.read.parquet(f"{change}/partitions").collect():
+        if row[0] not in written:
+            _overwrite_partition_empty(spark, path, rows.schema, partition_col, row[0])
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(change, "_APPLIED")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
+
+
+def finish_change(spark: SparkSession, path: str, partition_col: str, cluster_by: tuple[str, ...] = ()) -> bool:
+    """Complete a replacement of partitions that stopped after its commit; returns whether there was one."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path, CHANGES)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    changes = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
+    open_ = [
+        c for c in changes
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(c, "partitions/_SUCCESS")) and not fs.exists(jvm.org.apache.hadoop.fs.Path(c, "_APPLIED"))
+    ]
+    for change in open_:
+        apply_change(spark, path, change.toString(), partition_col, cluster_by)
+    return bool(open_)
+
+
 def in_partitions(df: DataFrame, partition_col: str, values: set) -> DataFrame:
     """Rows of the given partitions (None is one); the literal values prune the scan to their folders."""
     column = F.col(partition_col)

@@ -28,12 +28,17 @@ def statement(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def over_layers(select: str, layers: tuple[str, ...] = LAYERS) -> str:
+    """A statement that may name the given layers, made self-contained over the raw tables."""
+    ctes = ",\n".join(f"{layer} as (\n{statement(layer)}\n)" for layer in layers)
+    return f"with {ctes}\n{select}"
+
+
 def reference_sql(name: str) -> str:
     """A self-contained statement for ``name`` over the raw tables."""
-    earlier = LAYERS[: LAYERS.index(name) + 1] if name in LAYERS else LAYERS
-    ctes = ",\n".join(f"{layer} as (\n{statement(layer)}\n)" for layer in earlier)
-    body = f"select * from {name}" if name in LAYERS else f"select * from (\n{statement(name)}\n)"
-    return f"with {ctes}\n{body}"
+    if name in LAYERS:
+        return over_layers(f"select * from {name}", LAYERS[: LAYERS.index(name) + 1])
+    return over_layers(f"select * from (\n{statement(name)}\n)")
 
 
 def available() -> list[str]:
