@@ -32,11 +32,10 @@ def drop_recurring_lines(
     """Remove lines whose template recurs in ``min_docs`` documents or more; the first document keeps its line.
 
     A line's path in the tree is its token count and its first two tokens. In a leaf that enough documents
-    reach, a token shared by half of the lines at its
-    position is constant and any other position is a variable field. Lines that agree with all constants, at least
-    two thirds of their tokens and two besides the first two, are one template; the others are divided by the
-    most frequent token that not all of them have, and each part is searched alike until too few share a token. Every line left is a template of its own, up to its numbers. Votes are counted on the
-    cluster, so the outcome does not depend on the order of lines, and a line found everywhere weighs no more than a row.
+    reach, tokens that many of its lines share at the same place, next to the same neighbour, are constant, and the
+    others are variable fields. Lines with the same constants, at least two thirds of their tokens and two besides the
+    first two, are one template. Every other line is a template of its own, up to its numbers. Votes are counted on
+    the cluster, so the outcome does not depend on the order of lines, and a line found everywhere weighs no more than a row.
 
     Returns one row per input row: ``doc_id``, ``text`` without the dropped lines, ``n_lines`` and ``n_dropped``.
     The document with the smallest id keeps the lines of a template, so no content vanishes. A copy of other
@@ -88,72 +87,42 @@ def _templates(lines: DataFrame, min_docs: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.any_value("line").alias("line"))
         .withColumn("tokens", _tokens(F.col("line"))).drop("line")
     )
-    # Shorter lines have no room for a variable field beside two constants.
-    rest = materialize(_large(known.filter(F.size("tokens") > DEPTH + BEYOND).withColumn("part", F.col("leaf")), min_docs))
-    patterns = None
-    while not rest.isEmpty():
-        found = materialize(_constants(rest))
-        if not found.isEmpty():
-            patterns = found if patterns is None else patterns.unionByName(found)
-            rest = rest.join(found.select("part", "constants"), "part", "left").filter(
-                F.col("constants").isNull() | ~_agrees()
-            ).drop("constants")
-        rest = materialize(_divided(rest, min_docs))
-    if patterns is None:
-        placed = known.withColumn("template", F.col("line_key"))
-    else:
-        # A line can have left its template's part for a more frequent word, so all lines are compared with the templates.
-        tokens = known.select("leaf", "line_key", "tokens", F.posexplode("tokens").alias("place", "token")).filter(F.col("place") >= DEPTH)
-        fits = (
-            tokens.join(patterns, ["leaf", "place", "token"]).filter(_agrees())
-            .groupBy("leaf", "line_key").agg(F.max(F.struct("votes", "part"))["part"].alias("template"))
-        )
-        placed = known.join(fits, ["leaf", "line_key"], "left").withColumn("template", F.coalesce("template", "line_key"))
-    placed = materialize(placed.select("leaf", "line_key", "n", "template"))
+    placed = known.join(_support(known, min_docs), ["leaf", "line_key"], "left").select(
+        "leaf", "line_key", "n", F.coalesce(_template(min_docs), "line_key").alias("template")
+    )
+    placed = materialize(placed)
     wide = placed.groupBy("leaf", "template").agg(F.sum("n").alias("lines")).filter(F.col("lines") >= min_docs)
     return stored(placed.drop("n").join(wide.drop("lines"), ["leaf", "template"]))
 
 
-def _agrees() -> Column:
-    return F.forall(F.map_entries("constants"), lambda c: F.get("tokens", c["key"]) == c["value"])
-
-
-def _large(lines: DataFrame, min_docs: int) -> DataFrame:
-    """The lines of parts that can hold a template, with the part's weight."""
-    large = lines.groupBy("part").agg(F.sum("n").alias("part_lines")).filter(F.col("part_lines") >= min_docs)
-    return lines.join(large, "part")
-
-
-def _divided(rest: DataFrame, min_docs: int) -> DataFrame:
-    """Divide each part by the most frequent token of each line that not all of the part's lines have."""
-    tokens = rest.select("part", "part_lines", "line_key", "n", F.posexplode("tokens").alias("place", "token")).filter(F.col("place") >= DEPTH)
-    votes = (
-        tokens.groupBy("part", "place", "token").agg(F.sum("n").alias("votes"), F.any_value("part_lines").alias("all"))
-        .filter((F.col("votes") >= min_docs) & (F.col("votes") < F.col("all"))).drop("all")
-    )
-    best = (
-        tokens.join(votes, ["part", "place", "token"]).groupBy("part", "line_key")
-        .agg(F.max(F.struct("votes", "place", "token")).alias("best"))
+def _support(known: DataFrame, min_docs: int) -> DataFrame:
+    """How many lines of its leaf share each pair of neighbouring tokens of a line at the same place."""
+    pair = lambda p: F.xxhash64("leaf", p, F.get("tokens", p), F.get("tokens", p + 1))
+    places = F.sequence(F.lit(DEPTH - 1), F.size("tokens") - 2)
+    # Shorter lines have no room for a variable field beside two constants.
+    pairs = known.filter(F.size("tokens") > DEPTH + BEYOND).select(
+        "leaf", "line_key", "n", F.inline(F.transform(places, lambda p: F.struct(p.alias("place"), pair(p).alias("pair"))))
     )
-    divided = rest.join(best, ["part", "line_key"]).select(
-        "leaf", "line_key", "n", "tokens", F.xxhash64("part", "best.place", "best.token").alias("part")
+    votes = stored(pairs.groupBy("pair").agg(F.sum("n").alias("votes")).filter(F.col("votes") >= min_docs))
+    return (
+        pairs.join(votes, "pair").groupBy("leaf", "line_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "votes"))).alias("votes"))
     )
-    return _large(divided, min_docs)
 
 
-def _constants(rest: DataFrame) -> DataFrame:
-    """The template of each part that has enough constants, with its rarest constant beyond the leading tokens."""
-    votes = rest.select("leaf", "part", "part_lines", "n", F.posexplode("tokens").alias("place", "token"))
-    shared = (
-        votes.groupBy("leaf", "part", "place", "token").agg(F.sum("n").alias("votes"), F.any_value("part_lines").alias("part_lines"))
-        .filter(2 * F.col("votes") >= F.col("part_lines"))
-        .groupBy("leaf", "part", "place").agg(F.max(F.struct("votes", "token")).alias("top")).select("leaf", "part", "place", "top.*")
-    )
-    sizes = rest.groupBy("part").agg(F.max(F.size("tokens")).alias("size"))
-    rarest = F.min(F.when(F.col("place") >= DEPTH, F.struct("votes", "place", "token")))
-    constants = F.map_from_entries(F.collect_list(F.struct("place", "token")))
-    enough = (F.size("constants") >= DEPTH + BEYOND) & (3 * F.size("constants") >= 2 * F.col("size"))
-    return (
-        shared.groupBy("leaf", "part").agg(constants.alias("constants"), rarest.alias("rarest"))
-        .join(sizes, "part").filter(enough).select("leaf", "part", "constants", "rarest.*")
+def _template(min_docs: int) -> Column:
+    """Hash of a line's constants and their places; null if it has too few.
+
+    A token is as common as the more common of its two pairs. It is a constant if it is at least half as common as the
+    line's tokens are in the middle, so what counts as rare goes by the template and not by the size of the leaf.
+    """
+    votes = lambda p: F.coalesce(F.try_element_at("votes", p), F.lit(0))
+    beyond = F.transform(
+        F.sequence(F.lit(DEPTH), F.size("tokens") - 1),
+        lambda p: F.struct(F.greatest(votes(p - 1), votes(p)).alias("votes"), p.alias("place"), F.get("tokens", p).alias("token")),
     )
+    common = F.sort_array(beyond["votes"], asc=False)
+    middle = F.get(common, F.floor((F.size(common) - 1) / 2).cast("int"))
+    constants = F.filter(beyond, lambda t: (t["votes"] >= min_docs) & (2 * t["votes"] >= middle))
+    enough = (F.size(constants) >= BEYOND) & (3 * (DEPTH + F.size(constants)) >= 2 * F.size("tokens"))
+    return F.when(F.col("votes").isNotNull() & enough, F.xxhash64(constants["place"], constants["token"]))

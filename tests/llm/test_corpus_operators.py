@@ -1,5 +1,6 @@
 """Mixing, sharding, line and passage removal, license notices and the pipeline."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -184,3 +185,34 @@ def test_pipeline_keeps_clean_documents(spark, odd, documents):
         assert stage(spark, documents([]), root).count() == 0, name
     done = corpus_pipeline.run(spark, root)
     assert done.count() > 0 and done.filter("not exact").count() == 0
+
+
+def test_recurring_lines_match_a_count_of_masked_lines(documents):
+    """Made-up notices with one or two variable words, against counting each notice's documents by hand."""
+    notices = [
+        "please contact the {} office before the end of the month", "this story was first printed in the {} edition of our paper",
+        "please contact the front desk or {} if you have lost your key {} today", "all rights to the picture of {} belong to their owner",
+    ]
+    rng = random.Random(5)
+    rows, users = [], [[] for _ in notices]
+    for i in range(240):
+        which = min(int(rng.expovariate(1.2)), 3)  # the first notices are far more common
+        users[which].append(i)
+        words = rng.sample(VOCABULARY, 2)
+        rows.append((i, f"{prose(i, 30)}\n{notices[which].format(*words)}\n{prose(i + 500, 30)}", "a"))
+    rng.shuffle(rows)
+    want = {i: 0 for i in range(240)} | {i: 1 for group in users if len(group) >= 10 for i in group[1:]}
+    assert {r.doc_id: r.n_dropped for r in drop_recurring_lines(documents(rows)).collect()} == want
+
+
+def test_long_lines_take_no_more_steps_than_short_ones(spark, documents):
+    """Three hundred made-up lines of forty words, all different."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+    for words in (6, 40):
+        rows = [(i, "a b " + " ".join(random.Random(i).choices(VOCABULARY[:12], k=words)), "a") for i in range(300)]
+        spark.sparkContext.setJobGroup(f"lines of {words}", "")
+        drop_recurring_lines(documents(rows)).collect()
+        jobs.append(len(tracker.getJobIdsForGroup(f"lines of {words}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 3
