@@ -87,10 +87,7 @@ def _templates(lines: DataFrame, min_docs: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.any_value("line").alias("line"))
         .withColumn("tokens", _tokens(F.col("line"))).drop("line")
     )
-    placed = known.join(_support(known, min_docs), ["leaf", "line_key"], "left").select(
-        "leaf", "line_key", "n", F.coalesce(_template(min_docs), "line_key").alias("template")
-    )
-    placed = materialize(placed)
+    placed = materialize(_with_template(known.join(_support(known, min_docs), ["leaf", "line_key"], "left"), min_docs))
     wide = placed.groupBy("leaf", "template").agg(F.sum("n").alias("lines")).filter(F.col("lines") >= min_docs)
     return stored(placed.drop("n").join(wide.drop("lines"), ["leaf", "template"]))
 
@@ -104,25 +101,27 @@ def _support(known: DataFrame, min_docs: int) -> DataFrame:
         "leaf", "line_key", "n", F.inline(F.transform(places, lambda p: F.struct(p.alias("place"), pair(p).alias("pair"))))
     )
     votes = stored(pairs.groupBy("pair").agg(F.sum("n").alias("votes")).filter(F.col("votes") >= min_docs))
-    return (
-        pairs.join(votes, "pair").groupBy("leaf", "line_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "votes"))).alias("votes"))
-    )
+    found = pairs.join(votes, "pair", "left").select("leaf", "line_key", "place", F.coalesce("votes", F.lit(0)).alias("votes"))
+    return found.groupBy("leaf", "line_key").agg(F.array_sort(F.collect_list(F.struct("place", "votes")))["votes"].alias("votes"))
 
 
-def _template(min_docs: int) -> Column:
-    """Hash of a line's constants and their places; null if it has too few.
+def _with_template(lines: DataFrame, min_docs: int) -> DataFrame:
+    """Name each line's template by its constants and their places; a line with too few is its own template.
 
     A token is as common as the more common of its two pairs. It is a constant if it is at least half as common as the
     line's tokens are in the middle, so what counts as rare goes by the template and not by the size of the leaf.
     """
-    votes = lambda p: F.coalesce(F.try_element_at("votes", p), F.lit(0))
+    pair = lambda p: F.coalesce(F.get("votes", p), F.lit(0))
     beyond = F.transform(
-        F.sequence(F.lit(DEPTH), F.size("tokens") - 1),
-        lambda p: F.struct(F.greatest(votes(p - 1), votes(p)).alias("votes"), p.alias("place"), F.get("tokens", p).alias("token")),
+        F.slice("tokens", DEPTH + 1, F.greatest(F.size("tokens") - DEPTH, F.lit(0))),
+        lambda token, p: F.struct(F.greatest(pair(p), pair(p + 1)).alias("votes"), p.alias("place"), token.alias("token")),
     )
-    common = F.sort_array(beyond["votes"], asc=False)
-    middle = F.get(common, F.floor((F.size(common) - 1) / 2).cast("int"))
-    constants = F.filter(beyond, lambda t: (t["votes"] >= min_docs) & (2 * t["votes"] >= middle))
-    enough = (F.size(constants) >= BEYOND) & (3 * (DEPTH + F.size(constants)) >= 2 * F.size("tokens"))
-    return F.when(F.col("votes").isNotNull() & enough, F.xxhash64(constants["place"], constants["token"]))
+    # One step each, so that no step is worked out again for every token of a long line.
+    lines = lines.withColumn("beyond", F.when(F.col("votes").isNotNull(), beyond))
+    lines = lines.withColumn("common", F.sort_array("beyond.votes", asc=False))
+    lines = lines.withColumn("middle", F.get("common", F.floor((F.size("common") - 1) / 2).cast("int")))
+    constant = lambda t: (t["votes"] >= min_docs) & (2 * t["votes"] >= F.col("middle"))
+    lines = lines.withColumn("constants", F.filter("beyond", constant))
+    enough = (F.size("constants") >= BEYOND) & (3 * (DEPTH + F.size("constants")) >= 2 * F.size("tokens"))
+    template = F.when(enough, F.xxhash64("constants.place", "constants.token")).otherwise(F.col("line_key"))
+    return lines.select("leaf", "line_key", "n", template.alias("template"))
