@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, line_templates, mixing, near_duplicates, quality_rules
 from ledgerline.llm.queries import sized_documents
-from ledgerline.llm.storage import read_table, shared_folder
+from ledgerline.llm.storage import materialize, read_table, shared_folder
 
 
-def _matching(docs: DataFrame, decided: DataFrame, how: str = "inner") -> DataFrame:
-    """Join decisions to the documents they were made for; ``decided`` names its columns ``decided_...``, unlike any of theirs."""
-    return docs.join(decided, F.col("doc_id").eqNullSafe(F.col("decided_id")), how)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``decided_row``, a hash of the whole row: rows that share an id, or have none, are decided one by one."""
+    nulls = [F.col(f"`{name}`").isNull() for name in docs.columns]  # the hash skips null values
+    return docs.withColumn("decided_row", F.xxhash64(F.struct("*"), *nulls))
+
+
+def _once(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """Join decisions to their rows, each different row once.
+
+    ``decided`` has ``decided_row`` and ``decided_rows``, how many equal rows there are. Only repeated rows are grouped.
+    """
+    decided, keyed = materialize(decided), _keyed(docs)
+    repeated = keyed.join(decided.filter("decided_rows > 1"), "decided_row").dropDuplicates(["decided_row"])
+    return keyed.join(decided.filter("decided_rows = 1"), "decided_row").unionByName(repeated)
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules, or whose source mostly does."""
-    kept = quality_rules.judge_documents(docs).filter("kept").select(F.col("doc_id").alias("decided_id")).distinct()
-    return _matching(docs, kept, "left_semi")
+    """Drop documents that fail the quality rules, or whose source mostly does. Repeated rows share their verdict."""
+    keyed = _keyed(docs)
+    kept = quality_rules.judge_documents(keyed, id_col="decided_row").filter("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("decided_row")).distinct(), "decided_row", "left_semi").select(docs.columns)
 
 
 def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,17 +47,22 @@ def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("decided_id")).distinct()
-    return _matching(docs, kept, "left_semi")
+    """Keep one document of each group of near duplicates: the one with the smallest id. Of repeated rows one stays."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "decided_row")
+    keyed = _keyed(docs).select(key.alias("decided_key"), "text")
+    kept = near_duplicates.near_duplicate_groups(keyed, id_col="decided_key").filter("kept")
+    decided = kept.groupBy(F.col("doc_id.decided_row").alias("decided_row")).agg(F.count("*").alias("decided_rows"))
+    return _once(docs, decided).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mix the sources to their target weights: a document appears as often as the mix takes it."""
-    taken = mixing.mix_sources(sized_documents(docs)).filter("copies > 0 and size > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("decided_id")).agg(F.max("copies").cast("int").alias("decided_copies"))
+    """Mix the sources to their target weights: a document appears as often as the mix takes it, repeated rows together."""
+    keyed = _keyed(docs).select(F.col("decided_row").alias("doc_id"), "source", "text")
+    taken = mixing.mix_sources(sized_documents(keyed)).filter("size > 0").groupBy(F.col("doc_id").alias("decided_row")).agg(
+        F.count("*").alias("decided_rows"), F.sum("copies").cast("int").alias("decided_copies")
+    )
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("decided_copies")))
-    return _matching(docs, copies).select(*docs.columns, repeated.alias("decided_copy")).select(docs.columns)
+    return _once(docs, taken.filter("decided_copies > 0")).select(*docs.columns, repeated.alias("decided_copy")).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
