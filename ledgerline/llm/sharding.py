@@ -36,7 +36,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col: str =
 
     Every source is shuffled by a seeded hash of the id, and a row's rank divided by the source's size places it
     between 0 and 1. Sorted by that place, all sources run side by side, so each equal cut of the order holds the
-    same share of every source. Shard counts differ by one row at most.
+    same share of every source. Each source starts at an offset of its own within its first step, so sources of one
+    or two rows spread over all shards instead of meeting in the middle. Shard counts differ by one row at most.
 
     Returns all columns of ``docs`` (whatever their names) in a struct ``row``, with ``shard`` and ``slot``, the
     gapless position in the shard. Pass only what the shards' readers need: rows are sorted twice. Null sources
@@ -49,7 +50,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, id_col: str =
     rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("s"))).drop("s")
     uniform = (F.shiftrightunsigned("key", 11)) / F.lit(float(1 << 53))
     ranked = materialize(_with_rank(rows, uniform, [F.shiftrightunsigned("key", 11), F.col("key"), F.col("tie")], "rank", ["source"], "n_source"))
-    place = (F.col("rank") + 0.5) / F.col("n_source")
+    offset = F.shiftrightunsigned(F.xxhash64("source", F.lit(seed), F.lit("offset")), 11) / F.lit(float(1 << 53))
+    place = (F.col("rank") + offset) / F.col("n_source")
     ranked = ranked.withColumn("place", place).withColumn("all", F.lit(0)).withColumn("n_all", F.lit(ranked.count()))
     order = [F.col("place"), F.col("source"), F.col("rank")]
     dealt = _with_rank(ranked, F.col("place"), order, "position", ["all"], "n_all")

@@ -72,6 +72,13 @@ def test_shards_are_equal_and_share_the_mixture(spark, odd, documents, scratch_d
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == 1003
 
 
+def test_small_sources_spread_over_all_shards(documents):
+    rows = [(i, str(i), f"site{i}" if i < 400 else "large") for i in range(800)]
+    large = Counter(r.shard for r in assign_shards(documents(rows)).collect() if r.row.source == "large")
+    assert sum(large.values()) == 400
+    assert all(25 <= large[shard] <= 75 for shard in range(8))
+
+
 def test_sharding_many_slices_gives_the_same_order(documents, monkeypatch):
     from ledgerline.llm import sharding
 
@@ -187,6 +194,21 @@ def test_pipeline_keeps_clean_documents(spark, odd, documents):
     assert done.count() > 0 and done.filter("not exact").count() == 0
 
 
+def test_pipeline_decides_rows_that_share_an_id_one_by_one(spark, documents):
+    stages = dict(corpus_pipeline.STAGES)
+    good, other = prose(1, 120), prose(2, 120)
+
+    def after(stage, rows):
+        return sorted(((r.doc_id, r.text) for r in stages[stage](spark, documents(rows), "").collect()), key=str)
+
+    assert after("quality rules", [(1, good, "a"), (1, "too short", "a"), (2, other, "a")]) == [(1, good), (2, other)]
+    repeated = [(1, good, "a"), (1, good, "a"), (2, good, "a"), (None, good, "a"), (2, other, "a")]
+    assert after("near-duplicate removal", repeated) == [(1, good), (2, other)]
+    # One source keeps its size: every row is taken once, also those that are repeated or share an id.
+    mixed = [(1, good, "a"), (1, good, "a"), (1, other, "a"), (None, good, "a")]
+    assert after("source mix", mixed) == sorted([(i, t) for i, t, _ in mixed], key=str)
+
+
 def test_recurring_lines_match_a_count_of_masked_lines(documents):
     """Made-up notices with one or two variable words, against counting each notice's documents by hand."""
     notices = [
