@@ -8,6 +8,9 @@ Spark evaluates once and inlines; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -291,6 +294,30 @@ def mrr_movement_mix(mrr: DataFrame, month=None) -> DataFrame:
     )
 
 
+MIX_ORDER = ("New", "Expansion", "Retained", "Contraction", "Churned")
+
+
+def mrr_month_view(mrr: DataFrame, months: dict[str, dt.date | None]) -> DataFrame:
+    """Waterfall steps and movement mix of selected months, as one page shows them.
+
+    ``months`` names each selection; None stands for the latest month with a movement.  A month without one gives no rows.
+    """
+    latest = mrr.filter(F.col("mrr_movement_type") != "retained").agg(F.max("revenue_month")).scalar()
+    views = []
+    for name, month in months.items():
+        chosen = latest if month is None else month
+        steps = mrr_waterfall(mrr, chosen).select(
+            "revenue_month", F.lit("waterfall").alias("panel"), F.col("step_order").alias("position"), F.col("step").alias("label"),
+            "amount", F.lit(None).cast("double").alias("share"),
+        )
+        place = F.array_position(F.array(*[F.lit(m) for m in MIX_ORDER]), F.col("movement"))
+        mix = mrr_movement_mix(mrr, chosen).select(
+            "revenue_month", F.lit("mix").alias("panel"), place.cast("long").alias("position"), F.col("movement").alias("label"), "amount", "share"
+        )
+        views.append(steps.unionByName(mix).select(F.lit(name).alias("selection"), "*"))
+    return reduce(DataFrame.unionByName, views)
+
+
 CHURN_SUMS = (
     "active_subscribers", "new_subscribers", "churned_subscribers", "prior_active_subscribers",
 )
@@ -352,6 +379,20 @@ def retention_rollup(retention: DataFrame, segment: str | None = None, max_perio
     return g.select("cohort", "period_number", "retention_rate", "cohort_size", "active_users")
 
 
+def retention_by_segment(retention: DataFrame, max_period: int = 12) -> DataFrame:
+    """``retention_rollup`` of every value segment, in percent too (1 dp), with the cohort's size at acquisition."""
+    rows = retention.filter((F.col("period_number") <= max_period) & F.col("customer_segment").isNotNull())
+    g = rows.groupBy(F.col("customer_segment").alias("segment"), F.date_format("cohort_month", "yyyy-MM").alias("cohort"), "period_number").agg(
+        F.avg("retention_rate").alias("retention_rate"), F.sum("cohort_size").cast("long").alias("cohort_size"),
+        F.sum("active_users").cast("long").alias("active_users"),
+    )
+    first = F.max(F.when(F.col("period_number") == 0, F.col("cohort_size"))).over(Window.partitionBy("segment", "cohort"))
+    return g.select(
+        "segment", "cohort", "period_number", "retention_rate", round_half_even(F.col("retention_rate") * 100, 1).alias("retention_pct"),
+        "cohort_size", "active_users", first.alias("size_at_acquisition"),
+    )
+
+
 def retention_matrix(rollup: DataFrame, max_period: int = 12) -> DataFrame:
     """Cohort by period heat map in percent (1 dp), newest cohort first; empty cells stay null."""
     pct = round_half_even(F.col("retention_rate") * 100, 1)

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import config, schemas
 from ledgerline.config import RunContext
-from ledgerline.operators import insights, quality, runlog, stock
+from ledgerline.operators import insights, journeys, propensity, quality, runlog, stock
 from ledgerline.plans import refresh
 from ledgerline.plans.warehouse import LAYOUT, Warehouse, shared_warehouse
 from ledgerline.session import ensure_utc, warehouse_store
@@ -384,6 +385,59 @@ def monthly_stock_position(spark: SparkSession, root: str) -> DataFrame:
     return stock.monthly_stock_position(_wh(spark, root).source("inventory_items"))
 
 
+def mrr_waterfall_for_month(spark: SparkSession, root: str) -> DataFrame:
+    """The waterfall page for the latest month and for June 2024."""
+    return insights.mrr_month_view(_mrr(spark, root), {"latest": None, "2024-06-01": dt.date(2024, 6, 1)})
+
+
+def retention_rollup_for_segment(spark: SparkSession, root: str) -> DataFrame:
+    """The retention page for each value segment."""
+    return insights.retention_by_segment(_wh(spark, root).table("rpt_cohort_retention"))
+
+
+# ---------------------------------------------------------------- customers and products
+
+
+def customer_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's active spells, to measure lapses and win-backs."""
+    w = _wh(spark, root)
+    return journeys.customer_spells(w.table("fct_orders"), w.table("dim_users"), w.source("churn_thresholds"), w.as_of)
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's revenue with the channels of the first and last web session before it."""
+    w = _wh(spark, root)
+    return journeys.order_attribution(w.table("fct_orders"), w.table("fct_user_sessions"))
+
+
+def product_view_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How many shoppers who look at a product's page go on to buy it."""
+    w = _wh(spark, root)
+    return journeys.product_view_conversion(w.source("web_events"), w.source("products"), w.source("order_items"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which products share an order more often than chance would have it."""
+    return journeys.products_bought_together(_wh(spark, root).source("order_items"))
+
+
+SCORING_DATE = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def churn_propensity(spark: SparkSession, root: str, as_of: dt.datetime = SCORING_DATE) -> DataFrame:
+    """Learn who stops buying, store the model, and score every customer with it."""
+    orders, path = _wh(spark, root).source("shop_orders"), f"{root_store(spark, root)}/churn_model/{uuid.uuid4().hex}"
+    propensity.learn(propensity.order_purchases(orders), as_of, propensity.churned(), path)
+    return propensity.churn_scores(orders, as_of, path)
+
+
+def upsell_propensity(spark: SparkSession, root: str, as_of: dt.datetime = SCORING_DATE) -> DataFrame:
+    """Learn who spends more than before, store the model, and score every customer with it."""
+    items, path = _wh(spark, root).source("order_items"), f"{root_store(spark, root)}/upsell_model/{uuid.uuid4().hex}"
+    propensity.learn(propensity.line_purchases(items), as_of, propensity.upsold(), path)
+    return propensity.upsell_scores(items, as_of, path)
+
+
 # ---------------------------------------------------------------- quality
 
 

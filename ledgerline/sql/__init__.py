@@ -16,7 +16,7 @@ LAYERS = (
     "dim_users", "dim_products", "fct_orders", "fct_order_items", "fct_user_sessions",
     "rpt_mrr", "rpt_churn", "rpt_cohort_retention", "rpt_customer_ltv", "rpt_cac_and_payback",
     "session_funnel_monthly", "rpt_subscription_health", "rpt_product_analytics", "rpt_revenue_by_segment",
-    "churn_totals", "retention_rollup",
+    "churn_totals", "retention_rollup", "mrr_waterfall", "mrr_movement_mix",
     "run_bounds", "run_steps_flatten", "step_rows", "step_job_reconcile", "run_summary",
 )
 
