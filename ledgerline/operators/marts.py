@@ -377,22 +377,13 @@ def session_aggregates(events: DataFrame) -> DataFrame:
 def fct_user_sessions(events: DataFrame, users_dim: DataFrame) -> DataFrame:
     """Session fact: session aggregates with the user's dimension context (null for guests).
 
-    Guest sessions (null user) can never match a user, so they bypass the
-    join instead of all hashing to one join task.
+    The clickstream is read once.  Guest sessions (null user) match no user; their join key is a hash of the session,
+    so they spread over all tasks instead of meeting in one.
     """
     sessions = session_aggregates(events)
     ctx = user_context(users_dim, "user_sk", "customer_segment", "is_subscriber", "cohort_month")
-    known = sessions.filter(F.col("user_id").isNotNull())
-    joined = known.join(ctx, known["user_id"] == ctx["_uid"], "left").drop("_uid")
-    guests = sessions.filter(F.col("user_id").isNull()).withColumns(
-        {
-            "user_sk": F.lit(None).cast("string"),
-            "customer_segment": F.lit(None).cast("string"),
-            "is_subscriber": F.lit(None).cast("boolean"),
-            "cohort_month": F.lit(None).cast("date"),
-        }
-    )
-    return joined.unionByName(guests).select(
+    key = F.coalesce(sessions["user_id"], F.xxhash64(sessions["session_id"]))
+    return sessions.join(ctx, (key == ctx["_uid"]) & sessions["user_id"].isNotNull(), "left").select(
         "session_sk", "session_id", "user_id", "user_sk", "session_start", "session_end",
         "session_date", "session_duration_sec", "num_events", "acquisition_channel", "browser",
         "city", "state", "product_views", "cart_adds", "purchases", "cancels", "converted",

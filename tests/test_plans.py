@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators import marts
 from ledgerline.plans import jobs
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import bronze
@@ -81,3 +82,8 @@ def test_bucketed_rank_equals_rank(spark):
     got = {r.id: r.rk for r in rank_desc(df, "v", "rk").collect()}
     ref = {r.id: r.rk for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert got == ref
+
+
+def test_session_fact_reads_the_clickstream_once(fresh):
+    sessions = fresh.table("slv_events"), fresh.table("dim_users")
+    assert plan_text(marts.fct_user_sessions(*sessions)).count("web_events.parquet") == 1
