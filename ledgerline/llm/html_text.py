@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Container, Iterator
 from html.parser import HTMLParser
+from itertools import dropwhile, groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -16,6 +17,10 @@ from pyspark.sql import types as T
 from ledgerline.llm.storage import text_batches
 
 WINDOW = 3  # lines whose lengths are summed
+SURGE = 0.05  # least sum of a window inside a stretch of text, as a share of the page's largest
+SHORT_LINK = 20  # characters of a link in a menu, at most on average
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
+LEGAL_LINE = re.compile(r"(©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.IGNORECASE)
 
 # Elements that never hold readable text.
 SILENT_TAGS = frozenset("script style noscript template iframe svg canvas button select textarea head title".split())
@@ -33,15 +38,17 @@ MAIN_TAGS = frozenset(("article", "main"))
 SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 LISTS = frozenset("ul ol menu dl table".split())
 CONTAINERS = frozenset("body div html section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A class, id or role made of these words marks reader comments, which have texts and articles of their own.
-COMMENT_NAMES = frozenset("comment comments disqus".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies responses".split())
 # Others mark menus and sidebars. They stand beside an article, not in it.
 BORDER_NAMES = frozenset(
-    "breadcrumb breadcrumbs complementary contentinfo footer header menu nav navbar navigation sidebar".split()
+    "breadcrumb breadcrumbs colophon complementary contentinfo crumbs footer header masthead menu nav navbar navigation sidebar "
+    "toolbar topbar".split()
 )
 # These mark notices, adverts and other inserts, which may interrupt an article.
 INSERT_NAMES = frozenset(
-    "ad ads advert advertisement banner cookie cookies hidden newsletter notice popup promo related search share sharing social "
+    "ad ads advert advertisement banner cookie cookies gdpr hidden newsletter notice popup promo related search share sharing social "
     "sponsor sponsored subscribe".split()
 )
 MARKS = COMMENT_NAMES | BORDER_NAMES | INSERT_NAMES
@@ -91,7 +98,14 @@ class _Line(NamedTuple):
     text: str
     holder: _Element
     main: bool = False
+    heading: bool = False
     linked: int = 0
+    links: int = 0
+
+    @property
+    def own(self) -> int:
+        """Length of the text outside of links; punctuation between links is none."""
+        return 0 if 4 * self.linked > 3 * len(self.text) else len(self.text) - self.linked
 
 
 class _Page(HTMLParser):
@@ -121,7 +135,7 @@ class _Page(HTMLParser):
             for unclosed in ("head", "p"):
                 if self.count[unclosed]:
                     self.close_to((unclosed,))
-        if tag in SIBLINGS:
+        if tag in SIBLINGS and any(self.count[t] for t in SIBLINGS[tag]):
             self.close_to(SIBLINGS[tag], LISTS)
         if tag == "br":
             self.pieces.append((self.open[-1], " "))
@@ -169,49 +183,96 @@ class _Page(HTMLParser):
             text = " ".join("".join(x for _, x in parts).split())
             if text:
                 holder = next(e for e, x in parts if x.strip())
-                main = holder.main
+                main, heading = holder.main, holder.tag in HEADINGS or holder.parent is not None and holder.parent.tag in HEADINGS
                 while holder.parent and holder.tag not in BLOCK_TAGS:
                     holder = holder.parent
                 if holder.parent and holder.tag not in CONTAINERS:
                     holder = holder.parent
-                lines.append(_Line(text, holder, main, sum(len(x) for e, x in parts if e.link)))
+                linked = sum(len(" ".join(x.split())) for e, x in parts if e.link)
+                lines.append(_Line(text, holder, main, heading, linked, len({id(e) for e, x in parts if e.link and x.strip()})))
             parts.clear()
             if element.gone and element.border and not element.main and not element.parent.gone:
                 lines += [_Line("", page)] * WINDOW
         return lines
 
     def article(self, stretches: list[list[_Line]]) -> list[list[_Line]]:
-        """The longest stretch, and those that stand in the same element or are as dense with text outside of links."""
+        """The stretch with the most text, and those that stand in the same element or are as dense with text.
+
+        Short lines at the ends of a stretch go if they stand outside of that element: they belong to the page around it.
+        """
 
         def density(stretch: list[_Line]) -> float:
-            return sum(len(x.text) - x.linked for x in stretch) / len(stretch)
+            return sum(x.own for x in stretch) / len(stretch)
 
-        longest = max(stretches, key=lambda s: sum(len(x.text) for x in s))
+        longest = max(stretches, key=lambda s: sum(x.own for x in s))
         for x in longest:
-            x.holder.share += len(x.text)
+            x.holder.share += x.own
         for e in reversed(self.elements[1:]):
             e.parent.share += e.share
         around = [e for e in self.elements if 2 * e.share > self.elements[0].share][-1]
         for e in self.elements:
             e.within = e is around or e.parent is not None and e.parent.within
-        return [
-            s for s in stretches
-            if s is longest or any(x.holder.within for x in s) or 2 * density(s) >= density(longest) > 0
-        ]
+        dense = density(longest)
+        kept = [s for s in stretches if s is longest or any(x.holder.within for x in s) or 2 * density(s) >= dense]
+
+        def outside(line: _Line) -> bool:
+            return not line.holder.within and not line.heading and 4 * line.own < dense
+
+        for s in kept:
+            while len(s) > 1 and (outside(s[-1]) or LEGAL_LINE.match(s[-1].text) and 2 * s[-1].own < dense):
+                s.pop()
+            start = next((i for i, line in enumerate(s) if not outside(line)), 0)
+            del s[:start]
+        return kept
+
+
+def _without_menus(lines: list[_Line]) -> list[_Line]:
+    """Leave out rows of two or more short links without other text, such as tabs, tags and share buttons."""
+    kept: list[_Line] = []
+    for bare, group in groupby(lines, key=lambda x: x.links > 0 and x.own == 0):
+        rows = list(group)
+        links = sum(x.links for x in rows)
+        if not bare or links < 2 or sum(x.linked for x in rows) > SHORT_LINK * links:
+            kept += rows
+    return kept
+
+
+def _stretches(lines: list[_Line]) -> list[list[_Line]]:
+    """Cut out the text between each surge and the next dive of the summed lengths.
+
+    Lengths count text outside of links. A surge is where the sum over three lines reaches a twentieth of the page's
+    largest; a dive is where it is back at zero, so short lines inside an article don't end it. Links at either end of
+    a stretch are not part of it.
+    """
+    lengths = [line.own for line in lines]
+    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
+    least = max(1, SURGE * max(sums, default=0))
+    found: list[list[_Line]] = []
+    for text, group in groupby(range(len(lines)), key=lambda i: sums[i] > 0):
+        places = [i for i in dropwhile(lambda i: sums[i] < least, group) if lengths[i]]
+        if text and places:
+            found.append(lines[places[0] : places[-1] + 1])
+    return found
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by blank lines.
 
-    Markup goes first, and each block becomes a line. Menus, notices and the like are left out, but never an element
-    that wraps the article or most of the page's text. Text lengths are summed over a sliding window of three lines.
-    A surge, where the sum rises from zero, opens a stretch of text and a dive, where it is back at zero, closes it;
-    the blank lines that menus, sidebars and the like leave make the dives. The stretch with the most text is the
-    article, with those that share its parent element or its density of text: a menu may interrupt an article. Where
-    a page marks its article, lines outside of it have no length, and all stretches inside count. Reader comments
-    count only on a page that has no other text.
+    Markup goes first, and each block becomes a line. The lengths of text outside of links are summed over a sliding
+    window of three lines; the text between a surge of the sum and its next dive is a stretch. Menus consist of links,
+    so they make a dive without being known by name. The stretch with the most text is the article, with those that
+    share its parent element or its density of text: a menu may interrupt an article.
+
+    Tags and names only help: elements that are known as menus, notices and the like are left out first, but never one
+    that wraps the article or most of the page's text. Where a page marks its article, all lines in it count but rows
+    of short links. Reader comments count only on a page that has no other text, and links on one that has nothing else.
+    Markup that the page never closes is dropped. The time grows in line with the page's length.
     """
-    return _main_text_of(html or "", comments=False) or _main_text_of(html or "", comments=True)
+    html = html or ""
+    tail = html.rfind(">") + 1
+    unclosed = TAG_START.search(html, tail)
+    html = html[: unclosed.start()] if unclosed else html
+    return _main_text_of(html, comments=False) or _main_text_of(html, comments=True)
 
 
 def _main_text_of(html: str, comments: bool) -> str:
@@ -219,17 +280,12 @@ def _main_text_of(html: str, comments: bool) -> str:
     page.feed(html)
     page.close()
     lines = page.lines()
-    marked = any(line.main for line in lines)
-    lengths = [len(line.text) if line.main or not marked else 0 for line in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    stretches: list[list[_Line]] = []
-    for i, total in enumerate(sums):
-        if total and (i == 0 or not sums[i - 1]):
-            stretches.append([])
-        if total and lengths[i]:
-            stretches[-1].append(lines[i])
-    kept = stretches if marked or not stretches else page.article(stretches)
-    return "\n\n".join(line.text for stretch in kept for line in stretch)
+    marked = [line for line in lines if line.main and line.text]
+    if marked:
+        return "\n\n".join(line.text for line in _without_menus(marked) or marked)
+    stretches = _stretches(lines)
+    kept = page.article(stretches) if stretches else [[line for line in lines if line.text]]
+    return "\n\n".join(line.text for stretch in kept for line in _without_menus(stretch) if line.text)
 
 
 @F.pandas_udf(T.StringType())

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,6 +134,37 @@ def test_menus_inside_an_article_do_not_cut_it():
     assert main_text(around % f"<div><p>{end}</p></div>{menu}<div><p>{end}</p></div>") == f"{end}\n\n{end}"
 
 
+PARAGRAPHS = [prose(i, 50).replace("\n", " ") for i in range(1, 4)]
+PLAIN_MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/s'>Sport</a></li><li><a href='/w'>Weather</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    PLAIN_MENU + "%s<p>© 2024 Example Press. All rights reserved.</p>",
+    "<div class='q1'>Call us any time</div>" + PLAIN_MENU + "<div class='q2'>%s</div><div class='q3'>Made in Exampletown</div>",
+    "<table><tr><td>" + PLAIN_MENU + "</td><td>%s</td></tr></table><div><a href='/a'>About</a> | <a href='/b'>Terms</a></div>",
+    "<div class='topbar'>Call us</div><div class='crumbs'><a href='/'>Home</a> &gt; News</div><div>%s</div>"
+    "<div class='replies'><p>" + prose(9, 40) + "</p></div><div class='gdpr-consent'>We store cookies</div>",
+    "<article>%s<div><a href='/t'>Tweet</a> <a href='/m'>Mail</a></div></article>",
+])
+def test_text_density_finds_the_article_without_known_names(page):
+    body = "<h1>A title</h1>" + "".join(f"<p>{x}</p>" for x in PARAGRAPHS)
+    assert main_text(f"<html><body>{page % body}</body></html>") == "\n\n".join(["A title", *PARAGRAPHS])
+
+
+def test_short_lines_and_linked_lines_inside_an_article_stay():
+    talk = ["Yes.", "No.", "Why?", "Go.", "Now?", "Now."]
+    lines = [PARAGRAPHS[0], *talk, PARAGRAPHS[1], "A linked source with a long and telling title", PARAGRAPHS[2]]
+    body = "".join(f"<p><a href='/x'>{x}</a></p>" if "linked" in x else f"<p>{x}</p>" for x in lines)
+    assert main_text(f"<div>{PLAIN_MENU}</div><div>{body}</div>") == "\n\n".join(lines)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b>", "<!-- ", "<p><b>", "</p>", "<td><b>", "&amp", "<a href='", "<![CDATA[", "<script>", "<"])
+def test_broken_pages_take_time_in_line_with_their_length(piece):
+    start = time.process_time()
+    assert main_text(f"<p>One two</p>{piece * 40_000}").startswith("One two")
+    assert time.process_time() - start < 10
+
+
 def test_sample_pages_keep_the_article_alone(spark):
     pages = extract_text(spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").filter("html is not null"))
     bare = F.regexp_extract("html", r"(?s)<article>(.*?)(</article>|$)", 1)
