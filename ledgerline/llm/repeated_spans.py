@@ -16,44 +16,52 @@ from pyspark.sql import types as T
 from ledgerline.llm.hashing import word_hashes
 from ledgerline.llm.storage import stored, text_batches
 
-# A sentence ends after closing punctuation and the white space behind it, or with its line.
-SENTENCE_END = re.compile(r"[.!?]+[\"')\]]*\s+|\n")
-MIN_WORDS = 20  # a run is long enough to repeat only by copying
-LONG_SENTENCE = 50  # a sentence of as many words is a run by itself
+TOKEN = re.compile(r"[^ \t-\r]+[ \t-\r]*")  # a word with the white space behind it
+SENTENCE_END = re.compile(r"[.!?][\"')\]]*[ \t-\r]|\n")
+CUT_EVERY = 8  # words between two cuts inside a sentence, on average
+MIN_WORDS = 25  # a run is long enough to repeat only by copying; half a passage of 50 words, so that one cut anywhere has a run
 SPANS = T.ArrayType(T.StructType([
     T.StructField("span", T.LongType()), T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType()),
 ]))
 
 
+def _cut(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a text, their hashes, the number of words up to the end of each part, and whether a line ends there."""
+    tokens, words = TOKEN.findall(text), word_hashes(text)
+    ends = np.fromiter((SENTENCE_END.search(t) is not None for t in tokens), bool, len(tokens)) | (words % np.uint64(CUT_EVERY) == 0)
+    ends[-1:] = True
+    stops = np.flatnonzero(ends) + 1
+    lines = np.fromiter(("\n" in tokens[i - 1] or i == len(tokens) for i in stops.tolist()), bool, len(stops))
+    return tokens, words, stops, lines
+
+
 def sentences(text: str) -> list[str]:
-    """Cut a text into sentences that join to the same text."""
-    cuts = [0, *(m.end() for m in SENTENCE_END.finditer(text)), len(text)]
-    return [text[a:b] for a, b in pairwise(cuts) if a < b]
+    """Cut a text into sentences and parts of sentences that join to the same text.
+
+    A sentence ends after closing punctuation or with its line. Inside it, cuts follow words chosen by their hash, so a
+    passage is cut at the same words wherever it stands, even where it starts in the middle of a sentence.
+    """
+    tokens, _, stops, _ = _cut(text)
+    if not tokens:
+        return [text] if text else []
+    tokens[0] = text[: len(text) - len("".join(tokens))] + tokens[0]
+    return ["".join(tokens[a:b]) for a, b in pairwise([0, *stops.tolist()])]
 
 
 def spans(text: str | None) -> list[tuple[int, int, int]]:
-    """Hash, first and last sentence of every shortest run of sentences that starts or ends at each sentence.
+    """Hash, first and last part of the shortest run of 25 words or more that starts at each part, or ends with a line.
 
-    A run has two sentences with a word and 20 words in all, or one sentence of 50 words. Runs from both ends of a
-    passage cover it up to its borders. Case and white space don't count.
+    The runs that end with a line cover a passage up to its last word where it closes a paragraph. Case and white space
+    don't count.
     """
-    words = [word_hashes(s) for s in sentences(text or "")]
-    places = [i for i, w in enumerate(words) if len(w)]
-    if not places:
-        return []
-    sizes = np.array([len(words[i]) for i in places])
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    whole = np.concatenate([words[i] for i in places])
-    n = len(places)
-    at = np.arange(n)
-    long_ = sizes >= LONG_SENTENCE
-    last = np.where(long_, at, np.maximum(at + 1, np.searchsorted(ends, ends[:-1] + MIN_WORDS) - 1))
-    first = np.where(long_, at, np.minimum(at - 1, np.searchsorted(ends, ends[1:] - MIN_WORDS, side="right") - 1))
-    runs = np.unique(np.concatenate([np.stack([at, last], 1)[last < n], np.stack([first, at], 1)[first >= 0]]), axis=0)
-    return [
-        (xxhash.xxh3_64_intdigest(whole[ends[i] : ends[j + 1]].tobytes()) - (1 << 63), places[i], places[j])
-        for i, j in runs.tolist()
-    ]
+    _, words, stops, lines = _cut(text or "")
+    starts = np.concatenate([[0], stops[:-1]])[: len(stops)]
+    at = np.arange(len(stops))
+    last = np.searchsorted(stops, starts + MIN_WORDS)
+    first = np.searchsorted(starts, stops - MIN_WORDS, side="right") - 1
+    ahead, back = last < len(stops), lines & (first >= 0)
+    runs = {*zip(at[ahead].tolist(), last[ahead].tolist(), strict=True), *zip(first[back].tolist(), at[back].tolist(), strict=True)}
+    return [(xxhash.xxh3_64_intdigest(words[starts[i] : stops[j]].tobytes()) - (1 << 63), i, j) for i, j in sorted(runs)]
 
 
 @F.pandas_udf(SPANS)
@@ -78,12 +86,13 @@ def _without(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFra
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every sentence that lies in a repeated run of sentences, except where the run occurs first.
+    """Remove all sentences and parts of sentences that lie in a repeated run of them, except where the run occurs first.
 
-    The first place is the one with the smallest document id, then the earliest sentence. Runs are counted before
+    A passage may start and end inside a sentence; a few words at its borders can stay. The first place of a run is
+    the one with the smallest document id, then the earliest sentence. Runs are counted before
     they are joined back, so a passage found everywhere is one row on that side of the join. Returns one row per
     input row: ``doc_id``, the remaining ``text`` (empty for a later copy of a whole document), ``n_removed``
-    sentences and ``first_docs``, the sorted ids of the documents that keep the removed passages. Null texts stay
+    parts and ``first_docs``, the sorted ids of the documents that keep the removed passages. Null texts stay
     null; repeated rows are one document; an empty table gives no rows. Further columns are not looked at.
     """
     text_batches(docs.sparkSession)

@@ -149,6 +149,18 @@ def test_repeated_passages_stay_once(documents, odd):
     assert remove_repeated_spans(documents([])).count() == 0
 
 
+def test_passages_cut_inside_sentences_are_found(documents):
+    source = prose(5, 9000).replace("\n", " ").split()
+    passages = [" ".join(source[i * 83 : i * 83 + 51]) for i in range(100)]
+    rows = [(k * 100 + i, f"{prose(k * 100 + i + 7, 60)[:-1]} {p} {prose(k * 100 + i + 900, 60)}", "a") for i, p in enumerate(passages) for k in (0, 1)]
+    clean = [(1000 + i, prose(i + 5000, 150), "a") for i in range(50)]
+    got = {r.doc_id: r for r in remove_repeated_spans(documents(rows + clean)).collect()}
+    assert all(got[i].n_removed == 0 for i in [*range(100), *range(1000, 1050)])
+    found = [i for i in range(100) if got[100 + i].n_removed]
+    assert len(found) >= 90
+    assert all(got[100 + i].first_docs == [i] for i in found)
+
+
 def test_license_notices_are_found_wherever_they_stand(documents, odd):
     notices = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
     rows = [(k * 1000 + n, f"{prose(n, at)} {text.upper()} {prose(n + 1, 50)}", "a")
