@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import config, schemas
 from ledgerline.config import RunContext
-from ledgerline.operators import insights, journeys, propensity, quality, runlog, stock
+from ledgerline.operators import insights, journeys, propensity, quality, revenue_page, runlog, stock
 from ledgerline.plans import refresh
 from ledgerline.plans.warehouse import LAYOUT, Warehouse, shared_warehouse
 from ledgerline.session import ensure_utc, warehouse_store
@@ -360,6 +360,11 @@ def channel_revenue_matrix(spark: SparkSession, root: str) -> DataFrame:
     return insights.channel_revenue_matrix(_rev(spark, root))
 
 
+def segment_revenue_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue page for each choice of one segment and one category."""
+    return revenue_page.revenue_page_choices(_rev(spark, root))
+
+
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
     return insights.product_summary(_products(spark, root))
 
