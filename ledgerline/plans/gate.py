@@ -56,8 +56,10 @@ def gated_build(w: Warehouse, store: str, tables: tuple[str, ...] = TABLES) -> D
         errors = sum(failed.get(source, 0) for source in w.sources_of(name))
         if not errors:
             # Versions are replaced whole, so dates need no folders: files sorted by date can be skipped just as well.
-            sinks.write_version(rows, f"{store}/{name}", sum(LAYOUT.get(name, ((), ())), ()))
+            sinks.write_version(rows.unpersist(), f"{store}/{name}", sum(LAYOUT.get(name, ((), ())), ()))
         stored = read_newest(spark, store, name)
+        if not errors:
+            w.use_stored(name, stored)
         decisions.append((name, errors, "skipped" if errors else "built", stored.count() if stored else 0))
     log = spark.createDataFrame(decisions, "table_name string, failed_rules long, status string, row_count long")
     sinks.write_version(log.coalesce(1), f"{store}/{LOG}")

@@ -40,6 +40,14 @@ def test_faults_skip_the_tables_that_read_them_and_fail_the_build(spark, scratch
     assert report.filter("status = 'error'").count() == 1 and "_run_context" in report.columns
 
 
+def test_later_tables_read_the_stored_rows(spark, scratch_dir):
+    store, w = f"{scratch_dir}/read_back", warehouse(spark, **shop())
+    gate.gated_build(w, store, ("slv_orders", "dim_users", "fct_orders"))
+    for name in ("slv_orders", "dim_users"):
+        files = w.table(name).inputFiles()
+        assert files and all(f"{store}/{name}/version=" in file for file in files)
+
+
 def test_rows_that_break_an_assertion_fail_the_build_after_its_log(spark, scratch_dir):
     store = f"{scratch_dir}/negative"
     with pytest.raises(QualityFailure, match="check_mrr_non_negative"):
