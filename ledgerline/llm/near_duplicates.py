@@ -115,8 +115,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("low_id"), F.any_value("bands").alias("bands"))
         .select("set_key", "first.*", "low_id", "bands")  # a null id comes first in the struct, but is no smallest id
     ).withColumn("node", F.monotonically_increasing_id())  # stable: it numbers rows that are stored
-    roots = connected_components(_links(docs, classes))
-    groups = classes.select("node", "set_key", "low_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = classes.select("node", "set_key", "low_id").join(_class_roots(docs, classes), "node")
     lowest = groups.groupBy("root").agg(F.min("low_id").alias("component_id"))
     groups = groups.join(lowest, "root").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
@@ -125,8 +124,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Confirmed links between classes: enough of them that a chain joins every two that are similar."""
+def _class_roots(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Root of every class; two classes share one when a chain of confirmed links joins them."""
     banded = classes.select("node", F.posexplode("bands").alias("k", "band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     crowded = materialize(banded.join(leaders, "band"))
@@ -140,9 +139,8 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     led = crowded.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     found = materialize(_confirmed(led, members))
 
-    placed = crowded.select("band", "k", "node").join(connected_components(found), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
+    roots = _rooted(classes.select("node"), "node", connected_components(found))
+    placed = crowded.select("band", "k", "node").join(roots, "node")
     split = placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("band")
     placed = materialize(placed.join(split, "band").join(members.select("node", "bands", "bits"), "node"))
     a, b = placed.alias("a"), placed.alias("b")
@@ -154,7 +152,17 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.root") != F.col("b.root")) & (agree >= PRINT_AGREE) & ~met_before,
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    return found.unionByName(materialize(_confirmed(rest, members)))
+    late = _confirmed(rest, members)
+    for end in ("a", "b"):  # the first links are followed already, so only groups are left to join
+        late = late.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end)
+    joined = connected_components(late.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return _rooted(roots.withColumnRenamed("root", "first_root"), "first_root", joined).select("node", "root")
+
+
+def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Add ``root``, the root of the node in ``column``; a node without links is its own."""
+    linked = roots.select(F.col("node").alias("linked"), "root")
+    return rows.join(linked, F.col(column) == F.col("linked"), "left").withColumn("root", F.coalesce("root", column)).drop("linked")
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerline.llm import near_duplicates
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from tests.conftest import data_dir
@@ -76,6 +77,20 @@ def test_a_copy_without_id_leaves_its_group_together(documents):
     assert got == {(None, 3, False), (5, 3, False), (3, 3, True), (9, 3, False), (8, 8, True)}
 
 
+def test_links_are_followed_once(documents, monkeypatch):
+    text = prose(1, 200)
+    rows = [(i, text.replace(text.split()[20 * i], "changed", 1), "a") for i in range(1, 5)]
+    followed = []
+
+    def counted(links):
+        followed.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counted)
+    assert results(near_duplicate_groups(documents(rows))) == brute_force([r[:2] for r in rows])
+    assert followed[0] > 0 and followed[1:] == [0]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (301, 300), (300, 301)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
