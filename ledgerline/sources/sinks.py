@@ -58,7 +58,9 @@ def write_version(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) ->
     folders = _version_folders(df.sparkSession, path)
     number = int(folders[0].rpartition("=")[2]) + 1 if folders else 1
     folder = f"{path}/version={number:08d}"
-    _layout(df, cluster_by, ()).write.mode("errorifexists").parquet(folder)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.mode("errorifexists").parquet(folder)
     return folder
 
 
@@ -85,18 +87,18 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
 
 
 def _layout(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[str, ...]) -> DataFrame:
-    """Range-partition on partition then cluster keys and sort within tasks.
+    """Deal out whole partitions, in the order of their hash, and sort on partition then cluster keys within tasks.
 
-    Each task then writes a contiguous run of partitions (few files per date),
-    and a hot date is still split across tasks by the cluster keys.  Sorted
-    files give Parquet min/max statistics that skip row groups on the
-    cluster keys.
+    Every task then gets about as many partitions as it gets rows (few files
+    per date), although quiet dates follow each other, and a hot date is still
+    split across tasks by the cluster keys.  Sorted files give Parquet min/max
+    statistics that skip row groups on the cluster keys.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
     if partition_by:
-        df = df.repartitionByRange(*keys)
+        df = df.repartitionByRange(F.xxhash64(*partition_by), *keys)
     return df.sortWithinPartitions(*keys)
 
 
