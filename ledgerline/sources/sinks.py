@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import list_in_few_tasks
+
 # Replacements under way, inside the table's folder: Spark doesn't read names that begin with an underscore.
 CHANGES = "_changes"
 
@@ -70,6 +72,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     With a schema, partition columns come back typed by it and every column in
     its order (Spark otherwise appends partition columns at the end).
     """
+    list_in_few_tasks(spark)
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -1,4 +1,4 @@
-"""Tables with one folder per date: how their dates are dealt to tasks."""
+"""Tables with one folder per date: how their dates are dealt to tasks, and how their folders are listed."""
 
 import datetime as dt
 import glob
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources import sinks
 
+LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _quiet_then_busy(spark):
     """240 dates with one row each, then 12 with 200 rows each."""
@@ -30,3 +32,17 @@ def test_quiet_dates_do_not_meet_in_one_task(spark, scratch_dir):
     per_task = Counter(f.rpartition("/")[2].split("-")[1] for f in files)
     assert len(files) <= 252 + 6 and max(per_task.values()) < 126
     assert sinks.read_table(spark, f"{scratch_dir}/days").count() == 2640
+
+
+def test_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    before = spark.conf.get(LISTING)
+    try:
+        spark.conf.unset(LISTING)
+        spark.range(3).write.parquet(f"{scratch_dir}/listed")
+        sinks.read_table(spark, f"{scratch_dir}/listed")
+        assert int(spark.conf.get(LISTING)) <= 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING, "7")
+        sinks.read_table(spark, f"{scratch_dir}/listed")
+        assert spark.conf.get(LISTING) == "7"
+    finally:
+        spark.conf.set(LISTING, before)
