@@ -46,3 +46,10 @@ def test_folders_are_listed_in_few_tasks(spark, scratch_dir):
         assert spark.conf.get(LISTING) == "7"
     finally:
         spark.conf.set(LISTING, before)
+
+
+def test_day_tables_have_no_checksum_files_on_a_local_disk(spark, scratch_dir):
+    path = f"{scratch_dir}/bare_days"
+    sinks.write_table(_quiet_then_busy(spark), path, ("day",), ("id",))
+    sinks.overwrite_partitions(_quiet_then_busy(spark).filter("day >= '2024-01-01'"), path, ("day",), ("id",))
+    assert not glob.glob(f"{path}/day=*/.*.crc") and sinks.read_table(spark, path).count() == 2640
